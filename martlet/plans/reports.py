@@ -420,3 +420,7 @@ def untranslated_category_list(spark: SparkSession, root: str) -> DataFrame:
 def orphan_item_rows(spark: SparkSession, root: str) -> DataFrame:
     raw = load_tables(spark, root, ("raw_order_items", "raw_orders", "raw_products"))
     return Q.orphan_item_rows(raw["raw_order_items"], raw["raw_orders"], raw["raw_products"])
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return M.dim_date(load_tables(spark, root, ("raw_orders",))["raw_orders"])
