@@ -9,12 +9,15 @@ that grow with the data (products, sellers) go through ``martlet.operators.ranki
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions import date_spine, iso_week_parts
 from martlet.operators.metrics import TOTAL, kpi_columns, year_month
 from martlet.operators.ranking import ordered_running_totals, top_n, top_n_per_group
+from martlet.session import checkpoint_dir
 
 
 
@@ -38,11 +41,14 @@ def month_spine(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def monthly_orders_revenue(orders: DataFrame) -> DataFrame:
-    """Orders and revenue per purchase month on a gap-free month spine."""
+    """Orders and revenue per purchase month on a gap-free month spine.
+
+    The spine's bounds come from the monthly aggregate itself (one row per
+    month), so the fact is scanned once."""
     per_month = (orders.where(F.col("order_purchase_date").isNotNull())
                  .groupBy(F.trunc("order_purchase_date", "month").alias("month"))
                  .agg(F.count(F.lit(1)).alias("orders"), _sum_money("revenue_order", "revenue")))
-    spine = month_spine(orders, "order_purchase_date")
+    spine = month_spine(per_month, "month")
     return (spine.join(per_month, "month", "left")
             .select("month", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
                     F.coalesce("revenue", _zero()).alias("revenue")))
@@ -82,11 +88,12 @@ def revenue_decomposition(orders: DataFrame) -> DataFrame:
 def seasonality_index(orders: DataFrame) -> DataFrame:
     """Mean revenue of each calendar month against the mean of all months."""
     m = monthly_orders_revenue(orders).withColumn("rev", F.col("revenue").cast("double"))
-    overall = m.select(F.avg("rev")).scalar()
+    m = m.withColumn("_overall", F.avg("rev").over(Window.partitionBy()))  # one row per month
     per = m.groupBy(F.month("month").alias("month_num")).agg(
-        F.count(F.lit(1)).alias("months"), F.avg("rev").alias("avg_revenue"))
+        F.count(F.lit(1)).alias("months"), F.avg("rev").alias("avg_revenue"),
+        F.first("_overall").alias("_overall"))
     return per.select("month_num", "months", "avg_revenue",
-                      F.try_divide(F.col("avg_revenue"), overall).alias("index"))
+                      F.try_divide(F.col("avg_revenue"), F.col("_overall")).alias("index"))
 
 
 def share_rank(df: DataFrame, member: str, measure: str) -> DataFrame:
@@ -138,9 +145,9 @@ def gmv_pareto_by_product(items: DataFrame, cutoff: float = 0.8) -> DataFrame:
     range-partitioned sort and per-partition offsets instead of one global window.
     """
     per = items.groupBy("product_id").agg(_sum_money("item_gmv", "gmv"))
-    total = per.select(F.sum("gmv")).scalar()
     order = [F.col("gmv").desc(), F.col("product_id").asc_nulls_last()]
     acc = ordered_running_totals(per, order, {"_cum": F.col("gmv")})
+    total = F.col("_cum_total")
     return acc.select(
         "product_id", F.col("_pos").alias("rank"), "gmv",
         _ratio(F.col("gmv"), total).alias("share"),
@@ -158,6 +165,10 @@ def contribution_delta(df: DataFrame, member: str, measure: str, date_col: str,
         F.coalesce(F.sum(F.when(ym == current, F.col(measure))).cast(TOTAL), _zero()).alias("current"),
         F.coalesce(F.sum(F.when(ym == prior, F.col(measure))).cast(TOTAL), _zero()).alias("prior"))
     per = per.withColumn("delta", (F.col("current") - F.col("prior")).cast(TOTAL))
+    # Three uses below (total, drivers, draggers): materialise the per-member
+    # aggregate once instead of rebuilding the fact for each.
+    checkpoint_dir(df.sparkSession)
+    per = per.checkpoint(eager=True)
     total_current = per.select(F.sum("current")).scalar()
     key = F.col(member).asc_nulls_last()
     drivers = top_n(per.where(F.col("delta") > 0), [F.col("delta").desc(), key], n)
@@ -169,16 +180,17 @@ def contribution_delta(df: DataFrame, member: str, measure: str, date_col: str,
                       _ratio(F.col("current"), total_current).alias("share"))
 
 
-def latest_two_months(df: DataFrame, date_col: str) -> tuple[str, str]:
-    """Default comparison: the latest month with data against the month before."""
+def default_comparison_months(df: DataFrame, date_col: str) -> tuple[str, str]:
+    """Default comparison: the latest complete month (its last day is on or
+    before the last date in the data) against the month before it."""
     latest = df.agg(F.max(date_col)).first()[0]
     if latest is None:
         return ("", "")
-    cur = latest.strftime("%Y-%m")
-    y, m = latest.year, latest.month - 1
-    if m == 0:
-        y, m = y - 1, 12
-    return cur, f"{y:04d}-{m:02d}"
+    y, m = latest.year, latest.month
+    if latest != (dt.date(y + (m == 12), m % 12 + 1, 1) - dt.timedelta(days=1)):
+        y, m = (y - 1, 12) if m == 1 else (y, m - 1)
+    py, pm = (y - 1, 12) if m == 1 else (y, m - 1)
+    return f"{y:04d}-{m:02d}", f"{py:04d}-{pm:02d}"
 
 
 def new_vs_returning(orders: DataFrame) -> DataFrame:

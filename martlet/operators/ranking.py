@@ -19,7 +19,7 @@ def ordered_running_totals(df: DataFrame, order_cols: list[Column], weights: dic
                            partitions: int | None = None) -> DataFrame:
     """Adds ``_pos`` (1-based position in the total order given by ``order_cols``)
     and, for each weight, ``<name>`` = running sum of that weight up to and
-    including the row.
+    including the row and ``<name>_total`` = the sum over all rows.
 
     The rows are range-partitioned on the sort keys, each partition's totals are
     computed (one small row per partition), and a row's result is its partition
@@ -37,11 +37,14 @@ def ordered_running_totals(df: DataFrame, order_cols: list[Column], weights: dic
     staged = staged.checkpoint(eager=True)
     part_totals = staged.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_t_pos"), *[F.sum(c).alias(f"_t_{c}") for c in weight_exprs])
+    # One row per partition: these windows are bounded by the partition count.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = part_totals.select(
         "_pid",
         F.coalesce(F.sum("_t_pos").over(before), F.lit(0)).alias("_o_pos"),
-        *[F.sum(f"_t_{c}").over(before).alias(f"_o_{c}") for c in weight_exprs])
+        *[F.sum(f"_t_{c}").over(before).alias(f"_o_{c}") for c in weight_exprs],
+        *[F.sum(f"_t_{c}").over(everything).alias(f"_a_{c}") for c in weight_exprs])
     within = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = staged.withColumns({
@@ -54,8 +57,9 @@ def ordered_running_totals(df: DataFrame, order_cols: list[Column], weights: dic
     for k in weights:
         c = f"_w_{k}"
         out = out.withColumn(k, F.col(f"_r_{c}") + F.coalesce(F.col(f"_o_{c}"), F.lit(0)))
+        out = out.withColumn(f"{k}_total", F.col(f"_a_{c}"))
     drop = ["_pid", "_pos_in", "_o_pos"] + [x for c in weight_exprs
-                                            for x in (c, f"_r_{c}", f"_o_{c}")]
+                                            for x in (c, f"_r_{c}", f"_o_{c}", f"_a_{c}")]
     return out.drop(*drop)
 
 

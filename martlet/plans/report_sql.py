@@ -482,6 +482,33 @@ UNION ALL
 SELECT 'fact_order_items', 'null_gmv', (SELECT COUNT(*) FROM fact_order_items WHERE item_gmv IS NULL),
        TRUE"""
 
+# Drivers and draggers between the latest complete month and the month before.
+_DELTA = """m AS (SELECT CASE WHEN MAX({d}) = last_day(MAX({d})) THEN date_trunc('month', MAX({d}))
+                         ELSE date_trunc('month', MAX({d})) - INTERVAL 1 MONTH END AS cur FROM {t}),
+ym AS (SELECT strftime(cur, '%Y-%m') AS cur, strftime(cur - INTERVAL 1 MONTH, '%Y-%m') AS pri FROM m),
+g AS (SELECT {member} AS member,
+             CAST(COALESCE(SUM({x}) FILTER (WHERE strftime({d}, '%Y-%m') = ym.cur), 0) AS DECIMAL(22,2)) AS cur_v,
+             CAST(COALESCE(SUM({x}) FILTER (WHERE strftime({d}, '%Y-%m') = ym.pri), 0) AS DECIMAL(22,2)) AS pri_v
+      FROM {t}, ym WHERE strftime({d}, '%Y-%m') IN (ym.cur, ym.pri) GROUP BY 1),
+r AS (SELECT *, CAST(cur_v - pri_v AS DECIMAL(22,2)) AS delta,
+             CAST(cur_v AS DOUBLE) / NULLIF(CAST(SUM(cur_v) OVER () AS DOUBLE), 0) AS share FROM g),
+k AS (SELECT 'driver' AS direction,
+             CAST(ROW_NUMBER() OVER (ORDER BY delta DESC, member ASC NULLS LAST) AS INTEGER) AS rank, *
+      FROM r WHERE delta > 0
+      UNION ALL
+      SELECT 'dragger', CAST(ROW_NUMBER() OVER (ORDER BY delta ASC, member ASC NULLS LAST) AS INTEGER), *
+      FROM r WHERE delta < 0)
+SELECT direction, rank, member, cur_v AS current, pri_v AS prior, delta, share FROM k WHERE rank <= 5"""
+
+CONTRIBUTION_DELTA_BY_STATE_SQL = f"""{_F},
+""" + _DELTA.format(d="order_purchase_date", t="fact_orders", member="customer_state", x="revenue_order")
+
+CONTRIBUTION_DELTA_BY_CATEGORY_SQL = f"""{_I},
+""" + _DELTA.format(d="order_date", t="fact_order_items", member="product_category_en", x="item_gmv")
+
+CONTRIBUTION_DELTA_BY_SELLER_SQL = f"""{_I},
+""" + _DELTA.format(d="order_date", t="fact_order_items", member="seller_id", x="item_gmv")
+
 # Every report above, by the name of its job in martlet.plans.reports.
 REPORT_SQL = {
     "order_fact": FACT_ORDERS_SQL,
@@ -534,4 +561,7 @@ REPORT_SQL = {
     "malformed_timestamps": MALFORMED_TIMESTAMPS_SQL,
     "fact_gate_report": FACT_GATE_REPORT_SQL,
     "dim_date": DIM_DATE_SQL,
+    "contribution_delta_by_state": CONTRIBUTION_DELTA_BY_STATE_SQL,
+    "contribution_delta_by_category": CONTRIBUTION_DELTA_BY_CATEGORY_SQL,
+    "contribution_delta_by_seller": CONTRIBUTION_DELTA_BY_SELLER_SQL,
 }

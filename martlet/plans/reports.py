@@ -174,7 +174,7 @@ def orders_aov_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def _delta(df: DataFrame, member: str, measure: str, date_col: str, current, prior, n):
     if current is None or prior is None:
-        cur, pri = A.latest_two_months(df, date_col)
+        cur, pri = A.default_comparison_months(df, date_col)
         current, prior = current or cur, prior or pri
     return A.contribution_delta(df, member, measure, date_col, current, prior, n)
 
