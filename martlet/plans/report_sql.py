@@ -5,6 +5,9 @@ under their own names (``raw_orders`` and so on).  The test suite runs them
 on DuckDB and compares the rows with the Spark jobs of ``martlet.plans.reports``.
 """
 
+from martlet.schemas import (FLAG_COLUMNS, GRAIN_KEYS, MART_SCHEMAS, PROFILE_KEYS, RAW_SCHEMAS,
+                             TEXT_LIMITS)
+
 # Order fact: payments and items reduced to order grain before the joins;
 # whole-day measures truncate toward zero (DuckDB's date_sub does).
 FACT_ORDERS_SQL = """
@@ -565,3 +568,177 @@ REPORT_SQL = {
     "contribution_delta_by_category": CONTRIBUTION_DELTA_BY_CATEGORY_SQL,
     "contribution_delta_by_seller": CONTRIBUTION_DELTA_BY_SELLER_SQL,
 }
+
+
+WIDE_FACT_ORDERS_SQL = f"""WITH f AS ({FACT_ORDERS_SQL})
+SELECT o.order_id, o.customer_id, o.order_status,
+       CAST(o.order_purchase_timestamp AS TIMESTAMP) AS order_purchase_timestamp,
+       o.order_approved_at, o.order_delivered_carrier_date,
+       CAST(o.order_delivered_customer_date AS TIMESTAMP) AS order_delivered_customer_date,
+       CAST(o.order_estimated_delivery_date AS TIMESTAMP) AS order_estimated_delivery_date,
+       c.customer_unique_id, c.customer_zip_code_prefix, c.customer_city, c.customer_state,
+       f.payment_value_total, f.items_cnt, f.order_purchase_date, f.delivered_days,
+       f.estimated_gap_days, f.on_time_flag, f.is_canceled, f.revenue_order, f.orders_cnt,
+       f.is_new_customer
+FROM raw_orders o
+LEFT JOIN raw_customers c ON c.customer_id = o.customer_id
+JOIN f ON f.order_id = o.order_id AND f.customer_unique_id IS NOT DISTINCT FROM c.customer_unique_id
+"""
+
+WIDE_FACT_ORDER_ITEMS_SQL = """
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.shipping_limit_date, i.price,
+       i.freight_value, o.customer_id, o.order_status,
+       CAST(o.order_purchase_timestamp AS TIMESTAMP) AS order_purchase_timestamp,
+       c.customer_unique_id, c.customer_zip_code_prefix, c.customer_city, c.customer_state,
+       p.product_category_name, p.product_name_length, p.product_description_length,
+       p.product_photos_qty, p.product_weight_g, p.product_length_cm, p.product_height_cm,
+       p.product_width_cm, t.product_category_name_english,
+       CAST(CAST(o.order_purchase_timestamp AS TIMESTAMP) AS DATE) AS order_date,
+       CAST(i.price + i.freight_value AS DECIMAL(12,2)) AS item_gmv, CAST(1 AS SMALLINT) AS item_cnt
+FROM raw_order_items i
+LEFT JOIN raw_orders o ON o.order_id = i.order_id
+LEFT JOIN raw_customers c ON c.customer_id = o.customer_id
+LEFT JOIN raw_products p ON p.product_id = i.product_id
+LEFT JOIN raw_category_translation t ON t.product_category_name = p.product_category_name
+"""
+
+_CAL_COLS = """date_id, CAST(year(date_id) AS INTEGER) AS year, CAST(quarter(date_id) AS INTEGER) AS quarter,
+       CAST(month(date_id) AS INTEGER) AS month_num, strftime(date_id, '%B') AS month_name,
+       strftime(date_id, '%Y-%m') AS year_month, CAST(week(date_id) AS INTEGER) AS week_of_year,
+       CAST(isodow(date_id) AS INTEGER) AS day_of_week, strftime(date_id, '%A') AS day_name,
+       CAST(isodow(date_id) >= 6 AS SMALLINT) AS is_weekend,
+       CAST(day(date_id) = 1 AS SMALLINT) AS is_month_start,
+       CAST(date_id = last_day(date_id) AS SMALLINT) AS is_month_end"""
+
+ORDER_ANALYSIS_SOURCE_SQL = f"""WITH f AS ({FACT_ORDERS_SQL}), cal AS ({DIM_DATE_SQL})
+SELECT f.*, cal.* FROM f LEFT JOIN cal ON cal.date_id = f.order_purchase_date"""
+
+ITEM_ANALYSIS_SOURCE_SQL = f"""WITH f AS ({FACT_ORDER_ITEMS_SQL}), cal AS ({DIM_DATE_SQL})
+SELECT f.*, cal.* FROM f LEFT JOIN cal ON cal.date_id = f.order_date"""
+
+_GRAIN = {t: ",".join(k) for t, k in GRAIN_KEYS.items()}
+_PROFILE = {t: ",".join(k) for t, k in PROFILE_KEYS.items()}
+
+
+def _repetition(table: str, keys: str) -> str:
+    single = "," not in keys
+    distinct = (f"COUNT(DISTINCT {keys})" if single else f"COUNT(DISTINCT ({keys}))")
+    return (f"SELECT '{table}' AS table_name, '{keys}' AS key_columns, "
+            f"(SELECT COUNT(*) FROM {table}) AS rows, "
+            f"(SELECT COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM {table} "
+            f"GROUP BY {keys})) AS surplus_rows, "
+            f"(SELECT COUNT(*) FROM (SELECT COUNT(*) AS n FROM {table} GROUP BY {keys}) "
+            f"WHERE n > 1) AS repeated_keys, "
+            f"(SELECT COUNT(*) - {distinct} FROM {table}) AS rows_minus_distinct, "
+            f"(SELECT COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM {table} "
+            f"GROUP BY ALL_COLUMNS_OF_{table})) AS exact_repeat_rows")
+
+
+def _columns(table: str) -> list[str]:
+    return [f.name for f in RAW_SCHEMAS[table].fields]
+
+
+def _expand(sql: str) -> str:
+    for t in _GRAIN:
+        sql = sql.replace(f"ALL_COLUMNS_OF_{t}", ", ".join(_columns(t)))
+    return sql
+
+
+DUPLICATE_KEY_REPORT_SQL = _expand("\nUNION ALL\n".join(_repetition(t, k) for t, k in _GRAIN.items()))
+
+
+def _null_rows(table: str) -> str:
+    parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+             f"COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count, COUNT(*) AS rows FROM {table}"
+             for c in _columns(table)]
+    return "\nUNION ALL\n".join(parts)
+
+
+_NULLS = "\nUNION ALL\n".join(_null_rows(t) for t in _GRAIN)
+
+TOP_MISSING_COLUMNS_SQL = f"""WITH p AS ({_NULLS}),
+r AS (SELECT *, COALESCE(100.0 * null_count / NULLIF(rows, 0), 0.0) AS null_pct FROM p),
+k AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY table_name ORDER BY null_pct DESC, column_name)
+                     AS INTEGER) AS rank FROM r)
+SELECT table_name, column_name, rank, null_count, null_pct FROM k WHERE rank <= 10"""
+
+AUDIT_TABLE_PROFILE_SQL = f"""WITH d AS ({_expand(chr(10).join(
+    ('UNION ALL ' if i else '') + _repetition(t, k) for i, (t, k) in enumerate(_PROFILE.items())))}),
+t AS ({TOP_MISSING_COLUMNS_SQL})
+SELECT table_name, 'rows' AS metric, rows AS value, CAST(NULL AS DOUBLE) AS pct FROM d
+UNION ALL SELECT table_name, 'columns', CASE table_name {" ".join(
+    f"WHEN '{t}' THEN {len(_columns(t))}" for t in _GRAIN)} END, NULL FROM d
+UNION ALL SELECT table_name, 'duplicates', surplus_rows,
+                 COALESCE(100.0 * surplus_rows / NULLIF(rows, 0), 0.0) FROM d
+UNION ALL SELECT table_name, 'null:' || column_name, null_count, null_pct FROM t"""
+
+_FLAGS = FLAG_COLUMNS
+_LIMITS = TEXT_LIMITS
+
+
+def _constraints(table: str, cols: list[str], keys: str, not_null: tuple[str, ...]) -> str:
+    rules = [f"SELECT '{table}' AS table_name, 'pk' AS rule, (SELECT COUNT(*) FROM (SELECT COUNT(*) AS n "
+             f"FROM {table} GROUP BY {keys}) WHERE n > 1) AS violations"]
+    rules += [f"SELECT '{table}', 'not_null_{c}', (SELECT COUNT(*) FROM {table} WHERE {c} IS NULL)"
+              for c in not_null]
+    rules += [f"SELECT '{table}', 'domain_{c}', (SELECT COUNT(*) FROM {table} "
+              f"WHERE {c} IS NOT NULL AND {c} NOT IN (0, 1))" for c in _FLAGS if c in cols]
+    rules += [f"SELECT '{table}', 'length_{c}', (SELECT COUNT(*) FROM {table} WHERE length({c}) > {n})"
+              for c, n in _LIMITS.items() if c in cols]
+    return "\nUNION ALL\n".join(rules)
+
+
+def _mart_columns(name: str) -> list[str]:
+    return [f.name for f in MART_SCHEMAS[name].fields]
+
+
+CONSTRAINT_VIOLATIONS_SQL = (
+    f"WITH fact_orders AS ({FACT_ORDERS_SQL}), fact_order_items AS ({FACT_ORDER_ITEMS_SQL}), "
+    f"dim_date AS ({DIM_DATE_SQL})\n" + "\nUNION ALL\n".join([
+        _constraints("fact_orders", _mart_columns("fact_orders"), "order_id",
+                     ("order_id", "is_canceled")),
+        _constraints("fact_order_items", _mart_columns("fact_order_items"),
+                     "order_id, order_item_id", ("order_id", "order_item_id")),
+        _constraints("dim_date", _mart_columns("dim_date"), "date_id", ("date_id",))]))
+
+MART_CHECKS_SQL = f"""WITH fact_orders AS ({FACT_ORDERS_SQL}), fact_order_items AS ({FACT_ORDER_ITEMS_SQL}),
+dim_date AS ({DIM_DATE_SQL}),
+untranslated AS (SELECT * FROM raw_products p WHERE NOT EXISTS (
+  SELECT 1 FROM raw_category_translation t WHERE t.product_category_name = p.product_category_name))
+SELECT 'fact_orders' AS table_name, 'duplicate_keys' AS check_name,
+       CAST((SELECT COUNT(*) FROM (SELECT COUNT(*) n FROM fact_orders GROUP BY order_id) WHERE n > 1) AS DOUBLE) AS value,
+       CAST(NULL AS DATE) AS date_value
+UNION ALL SELECT 'fact_orders', 'rows_minus_distinct_keys', (SELECT COUNT(*) - COUNT(DISTINCT order_id) FROM fact_orders), NULL
+UNION ALL SELECT 'fact_orders', 'payment_total_null_rate', (SELECT AVG(CAST(payment_value_total IS NULL AS INTEGER)) FROM fact_orders), NULL
+UNION ALL SELECT 'fact_orders', 'items_cnt_null_rate', (SELECT AVG(CAST(items_cnt IS NULL AS INTEGER)) FROM fact_orders), NULL
+UNION ALL SELECT 'fact_orders', 'payment_total_min', (SELECT MIN(payment_value_total) FROM fact_orders), NULL
+UNION ALL SELECT 'fact_orders', 'payment_total_max', (SELECT MAX(payment_value_total) FROM fact_orders), NULL
+UNION ALL SELECT 'fact_orders', 'payment_total_avg', (SELECT AVG(CAST(payment_value_total AS DOUBLE)) FROM fact_orders), NULL
+UNION ALL SELECT 'fact_order_items', 'duplicate_keys', (SELECT COUNT(*) FROM (SELECT COUNT(*) n FROM fact_order_items GROUP BY order_id, order_item_id) WHERE n > 1), NULL
+UNION ALL SELECT 'fact_order_items', 'rows_minus_distinct_keys', (SELECT COUNT(*) - COUNT(DISTINCT (order_id, order_item_id)) FROM fact_order_items), NULL
+UNION ALL SELECT 'fact_order_items', 'negative_gmv', (SELECT COUNT(*) FROM fact_order_items WHERE item_gmv < 0), NULL
+UNION ALL SELECT 'fact_order_items', 'null_gmv', (SELECT COUNT(*) FROM fact_order_items WHERE item_gmv IS NULL), NULL
+UNION ALL SELECT 'fact_order_items', 'gmv_min', (SELECT MIN(item_gmv) FROM fact_order_items), NULL
+UNION ALL SELECT 'fact_order_items', 'gmv_max', (SELECT MAX(item_gmv) FROM fact_order_items), NULL
+UNION ALL SELECT 'fact_order_items', 'gmv_avg', (SELECT AVG(CAST(item_gmv AS DOUBLE)) FROM fact_order_items), NULL
+UNION ALL SELECT 'fact_order_items', 'items_without_order', (SELECT COUNT(*) FROM raw_order_items i WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.order_id = i.order_id)), NULL
+UNION ALL SELECT 'fact_order_items', 'items_without_product', (SELECT COUNT(*) FROM raw_order_items i WHERE NOT EXISTS (SELECT 1 FROM raw_products p WHERE p.product_id = i.product_id)), NULL
+UNION ALL SELECT 'fact_order_items', 'items_total', (SELECT COUNT(*) FROM raw_order_items), NULL
+UNION ALL SELECT 'fact_order_items', 'products_untranslated', (SELECT COUNT(*) FROM untranslated), NULL
+UNION ALL SELECT 'fact_order_items', 'products_total', (SELECT COUNT(*) FROM raw_products), NULL
+UNION ALL SELECT 'dim_date', 'duplicate_keys', (SELECT COUNT(*) FROM (SELECT COUNT(*) n FROM dim_date GROUP BY date_id) WHERE n > 1), NULL
+UNION ALL SELECT 'dim_date', 'days', (SELECT COUNT(*) FROM dim_date), NULL
+UNION ALL SELECT 'dim_date', 'first_date', NULL, (SELECT MIN(date_id) FROM dim_date)
+UNION ALL SELECT 'dim_date', 'last_date', NULL, (SELECT MAX(date_id) FROM dim_date)"""
+
+REPORT_SQL.update({
+    "wide_fact_orders": WIDE_FACT_ORDERS_SQL,
+    "wide_fact_order_items": WIDE_FACT_ORDER_ITEMS_SQL,
+    "order_analysis_source": ORDER_ANALYSIS_SOURCE_SQL,
+    "item_analysis_source": ITEM_ANALYSIS_SOURCE_SQL,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
+    "top_missing_columns": TOP_MISSING_COLUMNS_SQL,
+    "audit_table_profile": AUDIT_TABLE_PROFILE_SQL,
+    "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
+    "mart_checks": MART_CHECKS_SQL,
+})
