@@ -8,7 +8,8 @@ from martlet.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8)
+    session = build_session("local[*]", shuffle_partitions=8, extra={
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="martlet-warehouse-")})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martlet-test-ckpt-"))
     yield session
