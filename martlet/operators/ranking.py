@@ -106,3 +106,34 @@ def discrete_cut_points(values: DataFrame, col: str, fractions: list[tuple[int,
             .alias(f"c{i}") for i, (a, b) in enumerate(fractions)]
     row = acc.agg(*aggs).first()
     return [row[f"c{i}"] for i in range(len(fractions))]
+
+
+def discrete_cut_points_by_column(values: DataFrame, cols: list[str],
+                                  fractions: list[tuple[int, int]]) -> dict[str, list]:
+    """``discrete_cut_points`` for several columns in one distributed pass: the
+    distinct values of every column are sorted together (column first), and
+    each column's cumulative count is the running count minus the rows of the
+    columns before it."""
+    totals_row = values.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    totals = [totals_row[f"n{i}"] for i in range(len(cols))]
+    long = None
+    for i, c in enumerate(cols):
+        part = values.where(F.col(c).isNotNull()).select(
+            F.lit(i).alias("_m"), F.col(c).cast("decimal(38,6)").alias("_v"))
+        long = part if long is None else long.unionByName(part)
+    counts = long.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    acc = ordered_running_totals(counts, [F.col("_m").asc(), F.col("_v").asc()],
+                                 {"_cum": F.col("_n")})
+    before, offset = F.lit(0), 0
+    for i, n in enumerate(totals):
+        before = F.when(F.col("_m") == i, F.lit(offset)).otherwise(before)
+        offset += n
+    total = F.lit(0)
+    for i, n in enumerate(totals):
+        total = F.when(F.col("_m") == i, F.lit(n)).otherwise(total)
+    own = F.col("_cum") - before
+    rows = acc.groupBy("_m").agg(*[
+        F.min(F.when(own * F.lit(b) >= F.lit(a) * total, F.col("_v"))).alias(f"c{k}")
+        for k, (a, b) in enumerate(fractions)]).collect()
+    found = {r["_m"]: [r[f"c{k}"] for k in range(len(fractions))] for r in rows}
+    return {c: found.get(i, [None] * len(fractions)) for i, c in enumerate(cols)}

@@ -6,8 +6,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from martlet.operators.ranking import (discrete_cut_points, ordered_running_totals, top_n,
-                                       top_n_per_group)
+from martlet.operators.ranking import (discrete_cut_points, discrete_cut_points_by_column,
+                                       ordered_running_totals, top_n, top_n_per_group)
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,11 @@ def test_discrete_cut_points(spark):
     want = [min(v for v in clean if sum(1 for w in clean if w <= v) * 5 >= k * n)
             for k in (1, 2, 3, 4)]
     assert cuts == want
+    both = spark.createDataFrame([(v, None if v is None else v * 10 + 1) for v in values],
+                                 "x int, y bigint")
+    many = discrete_cut_points_by_column(both, ["x", "y"], [(1, 5), (2, 5), (3, 5), (4, 5)])
+    assert [int(v) for v in many["x"]] == want
+    assert [int(v) for v in many["y"]] == [w * 10 + 1 for w in want]
 
 
 def test_top_n_per_group_matches_pandas(spark, members):
