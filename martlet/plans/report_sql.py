@@ -742,3 +742,65 @@ REPORT_SQL.update({
     "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
     "mart_checks": MART_CHECKS_SQL,
 })
+
+
+def _money_rows(table: str, col: str) -> str:
+    stats = [("count", f"CAST(COUNT({col}) AS DOUBLE)"), ("mean", f"AVG(CAST({col} AS DOUBLE))"),
+             ("std", f"STDDEV_SAMP(CAST({col} AS DOUBLE))"), ("min", f"CAST(MIN({col}) AS DOUBLE)"),
+             ("p25", f"QUANTILE_CONT(CAST({col} AS DOUBLE), 0.25)"),
+             ("p50", f"QUANTILE_CONT(CAST({col} AS DOUBLE), 0.5)"),
+             ("p75", f"QUANTILE_CONT(CAST({col} AS DOUBLE), 0.75)"),
+             ("p99", f"QUANTILE_CONT(CAST({col} AS DOUBLE), 0.99)"),
+             ("max", f"CAST(MAX({col}) AS DOUBLE)")]
+    return "\nUNION ALL\n".join(
+        f"SELECT 'money', '{table}', '{col}_{name}', (SELECT {expr} FROM {table}), CAST(NULL AS DOUBLE)"
+        for name, expr in stats)
+
+
+_PCT = "COALESCE(100.0 * ({n}) / NULLIF((SELECT COUNT(*) FROM {t}), 0), 0.0)"
+_CORE = ("raw_orders", "raw_order_items", "raw_order_payments", "raw_customers", "raw_products")
+_AUDIT_DUP = {"raw_orders": "order_id", "raw_order_items": "order_id,order_item_id",
+              "raw_customers": "customer_id", "raw_products": "product_id"}
+_TS = "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+
+
+def _audit_sql() -> str:
+    parts = []
+    for t in _CORE:
+        parts.append(f"SELECT 'shape' AS section, '{t}' AS table_name, 'rows' AS metric, "
+                     f"CAST((SELECT COUNT(*) FROM {t}) AS DOUBLE) AS value, CAST(NULL AS DOUBLE) AS pct")
+        parts.append(f"SELECT 'shape', '{t}', 'columns', {float(len(_columns(t)))}, NULL")
+    for t, k in _AUDIT_DUP.items():
+        n = f"SELECT COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM {t} GROUP BY {k})"
+        parts.append(f"SELECT 'duplicates', '{t}', '{k}', CAST(({n}) AS DOUBLE), "
+                     + _PCT.format(n=n, t=t))
+    for c in ("order_purchase_timestamp", "order_delivered_customer_date",
+              "order_estimated_delivery_date"):
+        n = f"SELECT COUNT(*) FROM raw_orders WHERE {c} IS NULL"
+        parts.append(f"SELECT 'missing', 'raw_orders', '{c}', CAST(({n}) AS DOUBLE), "
+                     + _PCT.format(n=n, t="raw_orders"))
+    parts.append("SELECT 'status', 'raw_orders', COALESCE(order_status, 'NULL'), CAST(COUNT(*) AS DOUBLE), "
+                 "100.0 * COUNT(*) / (SELECT COUNT(*) FROM raw_orders) FROM raw_orders GROUP BY 3")
+    for metric, left, right, key in (("orders_with_items", "raw_orders", "raw_order_items", "order_id"),
+                                     ("items_with_product", "raw_order_items", "raw_products", "product_id"),
+                                     ("orders_with_payment", "raw_orders", "raw_order_payments", "order_id")):
+        n = (f"SELECT COUNT(*) FROM {left} l WHERE EXISTS "
+             f"(SELECT 1 FROM {right} r WHERE r.{key} = l.{key})")
+        parts.append(f"SELECT 'coverage', '{left}', '{metric}', CAST(({n}) AS DOUBLE), "
+                     + _PCT.format(n=n, t=left))
+    parts.append(_money_rows("raw_order_items", "price"))
+    parts.append(_money_rows("raw_order_items", "freight_value"))
+    parts.append(_money_rows("raw_order_payments", "payment_value"))
+    p = _TS.format(c="order_purchase_timestamp")
+    d = _TS.format(c="order_delivered_customer_date")
+    e = _TS.format(c="order_estimated_delivery_date")
+    for metric, cond in (("delivered_before_purchase", f"({d}) < ({p})"),
+                         ("delivered_after_estimate", f"({d}) > ({e})")):
+        n = f"SELECT COUNT(*) FROM raw_orders WHERE {cond}"
+        parts.append(f"SELECT 'time', 'raw_orders', '{metric}', CAST(({n}) AS DOUBLE), "
+                     + _PCT.format(n=n, t="raw_orders"))
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_DATA_AUDIT_SQL = _audit_sql()
+REPORT_SQL["raw_data_audit"] = RAW_DATA_AUDIT_SQL
