@@ -106,6 +106,20 @@ def date_range_filter(df: DataFrame, date_col: str, start=None, end=None,
     return df.where(cond)
 
 
+def drill_filter(orders: DataFrame, state: str | None = None, category: str | None = None,
+                 items: DataFrame | None = None) -> DataFrame:
+    """Restrict the order fact to one customer state and/or to the orders holding
+    at least one item of an English category (each order kept once)."""
+    if state is not None:
+        orders = orders.where(F.col("customer_state") == F.lit(state))
+    if category is not None:
+        if items is None:
+            raise ValueError("a category drill needs the item fact")
+        hits = items.where(F.col("product_category_en") == F.lit(category)).select("order_id")
+        orders = orders.join(hits, "order_id", "left_semi")
+    return orders
+
+
 class GrainError(ValueError):
     """A metric was requested from a source of the wrong grain."""
 

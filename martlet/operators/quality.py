@@ -271,13 +271,35 @@ def customer_identity_counts(customers: DataFrame) -> DataFrame:
                      F.col("people").cast("double")).alias("ids_per_person"))
 
 
+def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row and column count per table."""
+    return _union([df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns"))
+        for name, df in tables.items()])
+
+
+def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:
+    """Rows per value of a low-cardinality column, NULL as its own group, largest first."""
+    return (df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
+            .orderBy(F.col(count_name).desc(), F.col(col).asc_nulls_last()))
+
+
+def value_shares(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:
+    """Share of each non-NULL value of a low-cardinality column; NULL is left out
+    of the groups and of the denominator."""
+    per = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
+    total = Window.partitionBy()  # one row per value of a low-cardinality column
+    return per.select(col, count_name,
+                      F.try_divide(F.col(count_name).cast("double"),
+                                   F.sum(count_name).over(total).cast("double")).alias("share"))
+
+
+def distinct_keys(df: DataFrame, keys) -> DataFrame:
+    return df.select(*keys).distinct()
+
+
 def order_status_shares(orders: DataFrame) -> DataFrame:
-    per = (orders.where(F.col("order_status").isNotNull()).groupBy("order_status")
-           .agg(F.count(F.lit(1)).alias("orders")))
-    total = Window.partitionBy()  # one row per status value: bounded
-    return per.select("order_status", "orders",
-                      F.try_divide(F.col("orders").cast("double"),
-                                   F.sum("orders").over(total).cast("double")).alias("share"))
+    return value_shares(orders, "order_status", "orders")
 
 
 def payment_fanout(payments: DataFrame) -> DataFrame:

@@ -804,3 +804,13 @@ def _audit_sql() -> str:
 
 RAW_DATA_AUDIT_SQL = _audit_sql()
 REPORT_SQL["raw_data_audit"] = RAW_DATA_AUDIT_SQL
+
+# Monthly KPIs of the orders holding the English category with the largest GMV.
+CATEGORY_DRILL_MONTHLY_KPIS_SQL = f"""{_FI},
+top AS (SELECT product_category_en FROM fact_order_items WHERE product_category_en IS NOT NULL
+        GROUP BY 1 ORDER BY SUM(item_gmv) DESC NULLS LAST, 1 LIMIT 1),
+q AS (SELECT DISTINCT order_id FROM fact_order_items
+      WHERE product_category_en = (SELECT product_category_en FROM top))
+SELECT strftime(order_purchase_date, '%Y-%m') AS year_month, {_KPIS}
+FROM fact_orders WHERE order_id IN (SELECT order_id FROM q) GROUP BY 1"""
+REPORT_SQL["category_drill_monthly_kpis"] = CATEGORY_DRILL_MONTHLY_KPIS_SQL

@@ -107,8 +107,7 @@ def trailing_window_kpis(spark: SparkSession, root: str, last_days: int = 90) ->
 
 
 def state_drill_monthly_kpis(spark: SparkSession, root: str, state: str = "SP") -> DataFrame:
-    f = order_fact(spark, root)
-    return K.monthly_kpis(f.where(F.col("customer_state") == F.lit(state)))
+    return K.monthly_kpis(K.drill_filter(order_fact(spark, root), state=state))
 
 
 def default_category(items: DataFrame) -> str | None:
@@ -123,10 +122,7 @@ def category_drill_monthly_kpis(spark: SparkSession, root: str,
     items = fact_items_of(raw)
     if category is None:
         category = default_category(items)
-    qualifying = (items.where(F.col("product_category_en") == F.lit(category))
-                  .select("order_id"))
-    orders = fact_orders_of(raw).join(qualifying, "order_id", "left_semi")
-    return K.monthly_kpis(orders)
+    return K.monthly_kpis(K.drill_filter(fact_orders_of(raw), category=category, items=items))
 
 
 def item_contribution_by_category_month(spark: SparkSession, root: str) -> DataFrame:

@@ -159,3 +159,20 @@ def test_grain_guard(spark, edge_root):
     assert items.metric("items").first()[0] == 6
     with pytest.raises(ValueError):
         K.kpi_column("profit")
+
+
+def test_shapes_and_value_counts(spark, edge_root):
+    raw = load_raw(spark, edge_root)
+    shapes = {r["table_name"]: (r["rows"], r["columns"]) for r in Q.table_shapes(
+        {"raw_orders": raw["raw_orders"], "raw_customers": raw["raw_customers"]}).collect()}
+    assert shapes == {"raw_orders": (7, 8), "raw_customers": (6, 5)}
+    counts = [tuple(r) for r in Q.value_counts(raw["raw_orders"], "order_status").collect()]
+    assert counts[0] == ("delivered", 4) and (None, 1) in counts
+    shares = {r["order_status"]: r["share"] for r in
+              Q.value_shares(raw["raw_orders"], "order_status").collect()}
+    assert None not in shares and shares["delivered"] == pytest.approx(4 / 6)
+    drilled = K.drill_filter(reports.order_fact(spark, edge_root), state="SP")
+    assert sorted(r["order_id"] for r in drilled.collect()) == ["o1", "o2"]
+    by_cat = K.drill_filter(reports.order_fact(spark, edge_root), category="category_a",
+                            items=reports.item_fact(spark, edge_root))
+    assert sorted(r["order_id"] for r in by_cat.collect()) == ["o1"]
