@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from martlet.functions import (calendar_columns, date_spine, delivered_days,
                                estimated_gap_days, is_canceled, item_gmv, on_time_flag,
                                parse_timestamp)
-from martlet.operators.sizing import broadcast_if_bounded, spread_null_key
+from martlet.operators.sizing import (broadcast_if_bounded, left_join_null_keys_aside,
+                                     spread_null_key)
 from martlet.schemas import DIM_DATE, FACT_ORDER_ITEMS, FACT_ORDERS, MONEY
 
 WIDE_ORDER_COLUMNS = [
@@ -136,7 +137,8 @@ def wide_fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFr
 
     Orders meet their customers at order grain first, and products meet the
     small category lookup at product grain, so the large item table is
-    shuffled only for its two joins (on order_id and on product_id).
+    shuffled only for its two joins (on order_id and on product_id), and not
+    at all for the first when items are bucketed by order_id.
     """
     order_side = orders.select(
         "order_id", "customer_id", "order_status",
@@ -148,13 +150,10 @@ def wide_fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFr
         .withColumnRenamed("product_category_name", "_cat_key"))
     product_side = (products.withColumn("_cat_key", F.col("product_category_name"))
                     .join(lookup, "_cat_key", "left").drop("_cat_key"))
-    order_side = order_side.withColumnRenamed("order_id", "_order_key")
     product_side = product_side.withColumnRenamed("product_id", "_product_key")
     spread = F.concat_ws("\u0001", F.col("order_id"), F.col("order_item_id").cast("string"),
                          F.col("seller_id"))
-    df = (items
-          .withColumn("_order_key", spread_null_key(F.col("order_id"), spread))
-          .join(order_side, "_order_key", "left").drop("_order_key")
+    df = (left_join_null_keys_aside(items, order_side, "order_id")
           .withColumn("_product_key", spread_null_key(F.col("product_id"), spread))
           .join(product_side, "_product_key", "left").drop("_product_key"))
     df = df.withColumns({

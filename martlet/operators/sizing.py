@@ -21,3 +21,19 @@ def spread_null_key(key: Column, spread: Column) -> Column:
     """A join key that never matches when ``key`` is NULL but spreads those rows
     by ``spread`` instead of hashing them all to one partition."""
     return F.coalesce(key, F.concat(F.lit("\u0000null:"), spread.cast("string")))
+
+
+def left_join_null_keys_aside(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left equi-join on ``key`` in which rows with a NULL key, which can never
+    match, skip the join and get NULL right-hand columns.
+
+    The join itself runs on the plain key column, so a partitioning or bucketing
+    of ``left`` on it is reused, and NULL keys never pile into one task.  Meant
+    for a ``left`` that is a table scan: it is read twice, and the NULL branch
+    skips every Parquet row group whose statistics show no NULL key.
+    """
+    extra = [f for f in right.schema.fields if f.name != key]
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    unmatched = left.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return matched.unionByName(unmatched)

@@ -72,3 +72,28 @@ def test_scans_are_pruned_and_filtered(spark, root, capsys):
     # first-purchase joins are pruned away entirely.
     assert "ReadSchema: struct<order_id:string,payment_value:decimal(12,2)>" in plan
     assert "order_item_id" not in plan
+
+
+def test_bucketed_staging_removes_order_shuffles(spark, data_root, scratch, capsys):
+    from martlet.plans import jobs
+    from martlet.sources.raw import load_tables
+
+    root = os.path.join(data_root, "sf0.001")
+    db = "bucketed_" + os.path.basename(scratch).replace("-", "_")
+    jobs.stage_raw_tables(spark, root, os.path.join(scratch, "stage"), buckets=4,
+                          database=db).collect()
+    staged = jobs.load_staged(spark, db)
+    plain = load_tables(spark, root, list(staged))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffles = []
+        for raw in (staged, plain):
+            plan = _plan(reports.fact_orders_of(raw), capsys)
+            shuffles.append(plan.count("Arguments: hashpartitioning(order_id"))
+        assert shuffles[0] == 0 < shuffles[1]
+        got = reports.fact_orders_of(staged)
+        want = reports.fact_orders_of(plain)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
