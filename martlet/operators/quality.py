@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions import is_well_formed, safe_percent, try_parse_timestamp
+from martlet.operators.ranking import interpolated_percentiles
 from martlet.schemas import FLAG_COLUMNS, MART_KEYS, NOT_NULL, TEXT_LIMITS
 
 
@@ -143,20 +144,31 @@ AUDIT_COLUMNS = ["section", "table_name", "metric", "value", "pct"]
 MONEY_STATS = ("count", "mean", "std", "min", "p25", "p50", "p75", "p99", "max")
 
 
-def money_profile(df: DataFrame, table: str, col: str) -> DataFrame:
-    """Count, mean, sample deviation, min, linearly interpolated quartiles and p99,
-    and max of a money column, NULLs ignored."""
+PERCENTILES = (0.25, 0.5, 0.75, 0.99)
+
+
+def money_profile(df: DataFrame, table: str, col: str, percentiles: list[float]) -> DataFrame:
+    """Count, mean, sample deviation, min, the given interpolated quartiles and
+    p99, and max of a money column, NULLs ignored."""
     x = F.col(col).cast("double")
     agg = df.agg(F.count(x).alias("count"), F.avg(x).alias("mean"),
-                 F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-                 F.percentile(x, [0.25, 0.5, 0.75, 0.99]).alias("_p"), F.max(x).alias("max"))
-    agg = agg.select("*", *[F.col("_p")[i].alias(n)
-                            for i, n in enumerate(("p25", "p50", "p75", "p99"))])
+                 F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
+    pct = dict(zip(("p25", "p50", "p75", "p99"), percentiles or [None] * 4))
+    agg = agg.select("*", *[F.lit(v).cast("double").alias(k) for k, v in pct.items()])
     return _rows(agg, [(F.lit("money"), F.lit(table), F.lit(f"{col}_{s}"),
                         F.col(s).cast("double"), F.lit(None).cast("double"))
                        for s in MONEY_STATS], AUDIT_COLUMNS)
 
 
+def money_percentiles(columns: list[tuple[str, DataFrame, str]]) -> dict[str, list[float]]:
+    """Exact quartiles and p99 of several money columns in one distributed pass."""
+    long = None
+    for label, df, col in columns:
+        part = df.select(F.lit(label).alias("measure"), F.col(col).alias("value"))
+        long = part if long is None else long.unionByName(part)
+    return interpolated_percentiles(long, "measure", "value", list(PERCENTILES))
+
+
 def raw_data_audit(raw: dict[str, DataFrame]) -> DataFrame:
     """Seven-section audit of the five core raw tables as one long table."""
     orders, items = raw["raw_orders"], raw["raw_order_items"]
@@ -219,9 +231,12 @@ def raw_data_audit(raw: dict[str, DataFrame]) -> DataFrame:
         parts.append(_rows(agg, [("coverage", lname, metric, dbl(F.col("hit")),
                                   safe_percent(F.col("hit"), F.col("n")))], AUDIT_COLUMNS))
     # money distributions
-    parts.append(money_profile(items, "raw_order_items", "price"))
-    parts.append(money_profile(items, "raw_order_items", "freight_value"))
-    parts.append(money_profile(payments, "raw_order_payments", "payment_value"))
+    money = [("price", items, "price"), ("freight_value", items, "freight_value"),
+             ("payment_value", payments, "payment_value")]
+    pct = money_percentiles(money)
+    for label, df, col in money:
+        table = "raw_order_payments" if df is payments else "raw_order_items"
+        parts.append(money_profile(df, table, col, pct.get(label)))
     out = _union(parts)
     return out.select("section", "table_name", "metric", F.col("value").cast("double"),
                       F.col("pct").cast("double"))

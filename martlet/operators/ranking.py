@@ -137,3 +137,52 @@ def discrete_cut_points_by_column(values: DataFrame, cols: list[str],
         for k, (a, b) in enumerate(fractions)]).collect()
     found = {r["_m"]: [r[f"c{k}"] for k in range(len(fractions))] for r in rows}
     return {c: found.get(i, [None] * len(fractions)) for i, c in enumerate(cols)}
+
+
+def interpolated_percentiles(long: DataFrame, measure: str, value: str,
+                             fractions: list[float]) -> dict:
+    """Exact percentiles with linear interpolation (as ``percentile``) of each
+    measure of a long frame of (measure, value) rows, NULL values ignored.
+
+    For n values and fraction p the position is h = (n - 1) * p; the result is
+    v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]) over the sorted
+    values.  The values at the needed ranks are found with one distributed
+    cumulative count over the distinct values, so no task holds them all.
+    """
+    values = long.where(F.col(value).isNotNull()).select(
+        F.col(measure).alias("_m"), F.col(value).cast("double").alias("_v"))
+    counts = values.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    totals = {r["_m"]: r["n"] for r in
+              counts.groupBy("_m").agg(F.sum("_n").alias("n")).collect()}
+    if not totals:
+        return {}
+    acc = ordered_running_totals(counts, [F.col("_m").asc(), F.col("_v").asc()],
+                                 {"_cum": F.col("_n")})
+    offset, start = 0, {}
+    for m in sorted(totals):
+        start[m] = offset
+        offset += totals[m]
+    before = F.lit(0)
+    for m, off in start.items():
+        before = F.when(F.col("_m") == F.lit(m), F.lit(off)).otherwise(before)
+    own = F.col("_cum") - before  # rows of this measure at or below the value
+    rank_for = {}
+    for m, n in totals.items():
+        for p in fractions:
+            h = (n - 1) * p
+            rank_for[(m, p)] = (int(h // 1), -int(-h // 1), h - int(h // 1))
+    needed = sorted({(m, r) for (m, _), (lo, hi, _) in rank_for.items() for r in (lo, hi)})
+    # The value at 0-based rank r is the smallest value whose cumulative count exceeds r.
+    aggs = [F.min(F.when((F.col("_m") == F.lit(m)) & (own > F.lit(r)), F.col("_v")))
+            .alias(f"r{i}") for i, (m, r) in enumerate(needed)]
+    row = acc.agg(*aggs).first()
+    at = {key: row[f"r{i}"] for i, key in enumerate(needed)}
+    out = {}
+    for m in totals:
+        vals = []
+        for p in fractions:
+            lo, hi, frac = rank_for[(m, p)]
+            a, b = at[(m, lo)], at[(m, hi)]
+            vals.append(a + frac * (b - a))
+        out[m] = vals
+    return out

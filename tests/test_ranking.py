@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlet.operators.ranking import (discrete_cut_points, discrete_cut_points_by_column,
-                                       ordered_running_totals, top_n, top_n_per_group)
+                                       interpolated_percentiles, ordered_running_totals, top_n,
+                                       top_n_per_group)
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +67,18 @@ def test_top_n(spark, members):
     got = top_n(df, [F.col("v").asc(), F.col("member").asc_nulls_last()], 4).collect()
     want = sorted(rows, key=lambda r: (r[1], r[0] is None, r[0] or ""))[:4]
     assert [(r["member"], r["rank"]) for r in got] == [(w[0], i + 1) for i, w in enumerate(want)]
+
+
+def test_interpolated_percentiles_match_numpy(spark):
+    import numpy as np
+    rng = random.Random(3)
+    a = [round(rng.uniform(0, 100), 2) for _ in range(101)] + [None, 5.0, 5.0]
+    b = [float(rng.randint(0, 9)) for _ in range(10)]
+    rows = [("a", v) for v in a] + [("b", v) for v in b] + [("c", None)]
+    long = spark.createDataFrame(rows, "measure string, value double")
+    ps = [0.25, 0.5, 0.75, 0.99]
+    got = interpolated_percentiles(long, "measure", "value", ps)
+    assert set(got) == {"a", "b"}
+    for name, xs in (("a", a), ("b", b)):
+        want = np.percentile([x for x in xs if x is not None], [p * 100 for p in ps])
+        assert got[name] == pytest.approx(list(want))
