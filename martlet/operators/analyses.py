@@ -71,7 +71,8 @@ def orders_aov_trend(orders: DataFrame) -> DataFrame:
 
 def revenue_decomposition(orders: DataFrame) -> DataFrame:
     """Month-on-month revenue change split into volume and order-value effects:
-    volume = (O1 - O0) * A0 and value = (A1 - A0) * O1, which add up to R1 - R0."""
+    volume = (orders_now - orders_before) * aov_before and
+    value = (aov_now - aov_before) * orders_now, which add up to the revenue change."""
     m = monthly_orders_revenue(orders)
     m = m.withColumn("aov", _ratio(F.col("revenue"), F.col("orders")))
     w = Window.orderBy("month")  # months are bounded: one small task

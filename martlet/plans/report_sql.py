@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the report jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the report jobs return.
 
 Each constant computes one report from the raw tables registered as views
 under their own names (``raw_orders`` and so on).  The test suite runs them

@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and reference SQL run on DuckDB."""
+"""Row comparison between Spark results and expected-result SQL run on DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every report job against its reference SQL on DuckDB, on a sample and on
+"""Every report job against its expected-result SQL on DuckDB, on a sample and on
 the copy of the tables with NULLs, repeated rows and repeated keys."""
 
 import os
