@@ -20,10 +20,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int = 8,
                   app_name: str = "martlet", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings martlet expects."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings martlet expects.
+
+    Without ``master`` the launcher's master is used (``spark-submit``, or local
+    mode when run directly).  ``shuffle_partitions`` suits a local run; on a
+    cluster pass a number sized to the data, or let adaptive execution
+    coalesce from a large initial number.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
