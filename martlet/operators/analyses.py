@@ -20,7 +20,6 @@ from martlet.operators.ranking import ordered_running_totals, top_n, top_n_per_g
 from martlet.session import checkpoint_dir
 
 
-
 def _zero() -> Column:
     return F.lit(0).cast(TOTAL)
 
@@ -101,7 +100,7 @@ def share_rank(df: DataFrame, member: str, measure: str) -> DataFrame:
     """Rank (largest first, member ascending, NULL last), share of the total and
     cumulative share over a bounded set of members."""
     order = [F.col(measure).desc_nulls_last(), F.col(member).asc_nulls_last()]
-    w = Window.orderBy(*order)
+    w = Window.orderBy(*order)  # one row per member of a bounded set
     total = Window.partitionBy()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -101,7 +101,7 @@ def trailing_window_kpis(spark: SparkSession, root: str, last_days: int = 90) ->
     f = order_fact(spark, root)
     end = f.select(F.max("order_purchase_date")).scalar()
     start = F.date_sub(end, last_days - 1)
-    window = f.where(F.col("order_purchase_date").between(start, end))
+    window = K.date_range_filter(f, "order_purchase_date", last_days=last_days)
     return window.agg(*K.kpi_columns()).select(start.alias("start_date"), end.alias("end_date"),
                                                 *K.ORDER_KPIS)
 
