@@ -98,8 +98,13 @@ def test_rerun_replaces_partial_output(spark, scratch, edge_root):
 
 
 def test_end_to_end_job_writes_everything(spark, scratch, edge_root):
+    from martlet.operators import analyses, metrics
+
     out = os.path.join(scratch, "wh")
     counts = {r["table_name"]: r["rows"] for r in jobs.load_audit_build_marts(spark, edge_root, out).collect()}
     assert counts == {"fact_orders": 7, "fact_order_items": 6, "dim_date": 33}
     for name in ("raw_audit", "mart_checks", "fact_orders", "fact_order_items", "dim_date"):
         assert spark.read.parquet(os.path.join(out, name)).count() > 0
+    marts = jobs.load_marts(spark, out)
+    _same(metrics.monthly_kpis(marts["fact_orders"]), reports.monthly_kpi_cards(spark, edge_root))
+    _same(analyses.top_categories(marts["fact_order_items"]), reports.top_categories(spark, edge_root))
