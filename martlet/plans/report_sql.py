@@ -814,3 +814,24 @@ q AS (SELECT DISTINCT order_id FROM fact_order_items
 SELECT strftime(order_purchase_date, '%Y-%m') AS year_month, {_KPIS}
 FROM fact_orders WHERE order_id IN (SELECT order_id FROM q) GROUP BY 1"""
 REPORT_SQL["category_drill_monthly_kpis"] = CATEGORY_DRILL_MONTHLY_KPIS_SQL
+
+# Headline KPIs over the latest complete calendar year of purchases.
+KPI_CARDS_DATE_RANGE_SQL = f"""{_F},
+y AS (SELECT CASE WHEN month(MAX(order_purchase_date)) = 12 AND day(MAX(order_purchase_date)) = 31
+                  THEN year(MAX(order_purchase_date)) ELSE year(MAX(order_purchase_date)) - 1 END AS yr
+      FROM fact_orders),
+b AS (SELECT make_date(CAST(yr AS INTEGER), 1, 1) AS s, make_date(CAST(yr AS INTEGER), 12, 31) AS e FROM y)
+SELECT b.s AS start_date, b.e AS end_date, {_KPIS}
+FROM b LEFT JOIN fact_orders ON order_purchase_date BETWEEN b.s AND b.e
+GROUP BY b.s, b.e"""
+
+# The order fact with whole days rounded down rather than toward zero.
+FACT_ORDERS_FLOOR_DAYS_SQL = (
+    FACT_ORDERS_SQL
+    .replace("CAST(date_sub('day', ts, dts) AS INTEGER)",
+             "CAST(floor(epoch_us(dts - ts) / 86400000000) AS INTEGER)")
+    .replace("CAST(date_sub('day', ets, dts) AS INTEGER)",
+             "CAST(floor(epoch_us(dts - ets) / 86400000000) AS INTEGER)"))
+
+REPORT_SQL["kpi_cards_date_range"] = KPI_CARDS_DATE_RANGE_SQL
+REPORT_SQL["fact_orders_floor_days"] = FACT_ORDERS_FLOOR_DAYS_SQL

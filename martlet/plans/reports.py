@@ -106,6 +106,34 @@ def trailing_window_kpis(spark: SparkSession, root: str, last_days: int = 90) ->
                                                 *K.ORDER_KPIS)
 
 
+def kpi_cards_date_range(spark: SparkSession, root: str, start: str | None = None,
+                         end: str | None = None) -> DataFrame:
+    """Headline KPIs of the orders purchased between two dates, both included.
+
+    Without dates the range is the latest complete calendar year: 1 January to
+    31 December of the latest year whose last day is on or before the latest
+    purchase date."""
+    f = order_fact(spark, root)
+    if start is None or end is None:
+        latest = f.agg(F.max("order_purchase_date")).first()[0]
+        year = None if latest is None else (
+            latest.year if (latest.month, latest.day) == (12, 31) else latest.year - 1)
+        start = start or (f"{year:04d}-01-01" if year else None)
+        end = end or (f"{year:04d}-12-31" if year else None)
+    window = K.date_range_filter(f, "order_purchase_date", start, end)
+    return window.agg(*K.kpi_columns()).select(
+        F.to_date(F.lit(start)).alias("start_date"), F.to_date(F.lit(end)).alias("end_date"),
+        *K.ORDER_KPIS)
+
+
+def fact_orders_floor_days(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact with delivery and gap days rounded down (six hours early
+    is -1) instead of toward zero, for users of the floor convention."""
+    raw = load_tables(spark, root, ORDER_INPUTS)
+    return M.fact_orders(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"],
+                         raw["raw_customers"], day_rounding="floor")
+
+
 def state_drill_monthly_kpis(spark: SparkSession, root: str, state: str = "SP") -> DataFrame:
     return K.monthly_kpis(K.drill_filter(order_fact(spark, root), state=state))
 
