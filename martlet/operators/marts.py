@@ -89,17 +89,17 @@ def first_purchase_flag(df: DataFrame, person: str = "customer_unique_id",
     return joined.withColumn("is_new_customer", flag.cast("smallint")).drop("_first_ts")
 
 
-def wide_fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
-                     customers: DataFrame, day_rounding: str = "trunc") -> DataFrame:
-    """Order fact in wide form: all raw order and customer columns kept."""
+def _order_measures_wide(orders: DataFrame, items: DataFrame, payments: DataFrame,
+                         day_rounding: str = "trunc") -> DataFrame:
+    """Raw orders (times parsed) with payment total, item count and the derived
+    delivery, cancel and revenue measures; no customer attribute."""
     o = parsed_orders(orders)
     o = (o.join(payments_per_order(payments), "order_id", "left")
          .join(items_per_order(items), "order_id", "left"))
-    o = with_customer(o, customers)
     purchased = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
-    o = o.withColumns({
+    return o.withColumns({
         "items_cnt": F.coalesce(F.col("items_cnt"), F.lit(0)).cast("int"),
         "order_purchase_date": F.to_date(purchased),
         "delivered_days": delivered_days(delivered, purchased, day_rounding),
@@ -109,17 +109,39 @@ def wide_fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
         "revenue_order": F.col("payment_value_total").cast(MONEY),
         "orders_cnt": F.lit(1).cast("smallint"),
     })
+
+
+MART_NAMES = {"order_purchase_timestamp": "order_purchase_ts",
+              "order_delivered_customer_date": "order_delivered_ts",
+              "order_estimated_delivery_date": "order_estimated_ts"}
+
+
+def order_measures(orders: DataFrame, items: DataFrame, payments: DataFrame,
+                   day_rounding: str = "trunc") -> DataFrame:
+    """The order fact without its customer columns (person, city, state and the
+    first-purchase flag).
+
+    Order KPIs that need no customer attribute read this instead of the full
+    fact and skip the customer join.  With unique customer ids (the declared
+    key) its rows equal the fact's same columns."""
+    wide = _order_measures_wide(orders, items, payments, day_rounding).withColumnsRenamed(
+        MART_NAMES)
+    return wide.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_ORDERS.fields
+                        if f.name in wide.columns])
+
+
+def wide_fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
+                     customers: DataFrame, day_rounding: str = "trunc") -> DataFrame:
+    """Order fact in wide form: all raw order and customer columns kept."""
+    o = _order_measures_wide(orders, items, payments, day_rounding)
+    o = with_customer(o, customers)
     o = first_purchase_flag(o)
     return o.select(WIDE_ORDER_COLUMNS)
 
 
 def fact_orders_from_wide(wide: DataFrame) -> DataFrame:
     """Project the wide order fact onto the mart columns."""
-    renamed = wide.withColumnsRenamed({
-        "order_purchase_timestamp": "order_purchase_ts",
-        "order_delivered_customer_date": "order_delivered_ts",
-        "order_estimated_delivery_date": "order_estimated_ts",
-    })
+    renamed = wide.withColumnsRenamed(MART_NAMES)
     return renamed.select([F.col(f.name).cast(f.dataType).alias(f.name)
                            for f in FACT_ORDERS.fields])
 
@@ -131,6 +153,43 @@ def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
         wide_fact_orders(orders, items, payments, customers, day_rounding))
 
 
+def product_side(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Products with the English name of their category (exact text match; a
+    miss or a NULL category gives NULL).  The lookup is broadcast only after a
+    count proves it small."""
+    lookup = broadcast_if_bounded(translation.select(
+        "product_category_name", "product_category_name_english")
+        .withColumnRenamed("product_category_name", "_cat_key"))
+    return (products.withColumn("_cat_key", F.col("product_category_name"))
+            .join(lookup, "_cat_key", "left").drop("_cat_key"))
+
+
+def with_product(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Left join of the product attributes and English category on product_id;
+    NULL product ids are spread by the item's own key."""
+    side = product_side(products, translation).withColumnRenamed("product_id", "_product_key")
+    spread = F.concat_ws("\u0001", F.col("order_id"), F.col("order_item_id").cast("string"),
+                         F.col("seller_id"))
+    return (items.withColumn("_product_key", spread_null_key(F.col("product_id"), spread))
+            .join(side, "_product_key", "left").drop("_product_key"))
+
+
+def item_products(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """The product side of the item fact: one row per raw item with its product
+    category, English category, price, freight, GMV and count.
+
+    Product analyses need no order or customer attribute, so this skips the
+    item-to-order join and shuffles the item table once.  With unique product
+    ids (the declared key) its rows equal the item fact's same columns."""
+    df = with_product(items, products, translation)
+    return df.select(
+        "order_id", "order_item_id", "product_id", "seller_id", "product_category_name",
+        F.col("product_category_name_english").alias("product_category_en"),
+        F.col("price").alias("item_price"), "freight_value",
+        item_gmv("price", "freight_value").alias("item_gmv"),
+        F.lit(1).cast("smallint").alias("item_cnt"))
+
+
 def wide_fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
                           products: DataFrame, translation: DataFrame) -> DataFrame:
     """Item fact in wide form: all raw item, product and customer columns kept.
@@ -145,17 +204,8 @@ def wide_fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFr
         parse_timestamp("order_purchase_timestamp", "order_purchase_timestamp")
         .alias("order_purchase_timestamp"))
     order_side = with_customer(order_side, customers)
-    lookup = broadcast_if_bounded(translation.select(
-        "product_category_name", "product_category_name_english")
-        .withColumnRenamed("product_category_name", "_cat_key"))
-    product_side = (products.withColumn("_cat_key", F.col("product_category_name"))
-                    .join(lookup, "_cat_key", "left").drop("_cat_key"))
-    product_side = product_side.withColumnRenamed("product_id", "_product_key")
-    spread = F.concat_ws("\u0001", F.col("order_id"), F.col("order_item_id").cast("string"),
-                         F.col("seller_id"))
-    df = (left_join_null_keys_aside(items, order_side, "order_id")
-          .withColumn("_product_key", spread_null_key(F.col("product_id"), spread))
-          .join(product_side, "_product_key", "left").drop("_product_key"))
+    df = with_product(left_join_null_keys_aside(items, order_side, "order_id"),
+                      products, translation)
     df = df.withColumns({
         "order_date": F.to_date("order_purchase_timestamp"),
         "item_gmv": item_gmv("price", "freight_value"),

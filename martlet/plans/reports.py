@@ -34,6 +34,25 @@ def fact_items_of(raw: dict[str, DataFrame]) -> DataFrame:
                               raw["raw_products"], raw["raw_category_translation"])
 
 
+PRODUCT_INPUTS = ("raw_order_items", "raw_products", "raw_category_translation")
+
+
+def product_items(spark: SparkSession, root: str) -> DataFrame:
+    """Item rows with product attributes and GMV, for product analyses."""
+    raw = load_tables(spark, root, PRODUCT_INPUTS)
+    return M.item_products(raw["raw_order_items"], raw["raw_products"],
+                           raw["raw_category_translation"])
+
+
+MEASURE_INPUTS = ("raw_orders", "raw_order_payments", "raw_order_items")
+
+
+def order_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Order fact columns that need no customer attribute, for order KPIs."""
+    raw = load_tables(spark, root, MEASURE_INPUTS)
+    return M.order_measures(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"])
+
+
 def order_fact(spark: SparkSession, root: str) -> DataFrame:
     return fact_orders_of(load_tables(spark, root, ORDER_INPUTS))
 
@@ -68,11 +87,11 @@ def item_analysis_source(spark: SparkSession, root: str) -> DataFrame:
 # ---- KPI layer ------------------------------------------------------------------------
 
 def monthly_kpi_cards(spark: SparkSession, root: str) -> DataFrame:
-    return K.monthly_kpis(order_fact(spark, root))
+    return K.monthly_kpis(order_measures(spark, root))
 
 
 def kpi_cards_total(spark: SparkSession, root: str) -> DataFrame:
-    return K.kpi_cards(order_fact(spark, root))
+    return K.kpi_cards(order_measures(spark, root))
 
 
 def kpi_select_by_state(spark: SparkSession, root: str, kpis=K.ORDER_KPIS) -> DataFrame:
@@ -86,7 +105,7 @@ def kpi_select_by_state(spark: SparkSession, root: str, kpis=K.ORDER_KPIS) -> Da
 
 
 def delivery_time_by_month(spark: SparkSession, root: str) -> DataFrame:
-    f = order_fact(spark, root)
+    f = order_measures(spark, root)
     return f.groupBy(K.year_month("order_purchase_date").alias("year_month")).agg(
         F.count("delivered_days").alias("delivered_orders"),
         F.avg("delivered_days").cast("double").alias("avg_delivered_days"),
@@ -94,11 +113,11 @@ def delivery_time_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fulfilled_kpis_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return K.monthly_kpis(K.fulfilled_orders(order_fact(spark, root)))
+    return K.monthly_kpis(K.fulfilled_orders(order_measures(spark, root)))
 
 
 def trailing_window_kpis(spark: SparkSession, root: str, last_days: int = 90) -> DataFrame:
-    f = order_fact(spark, root)
+    f = order_measures(spark, root)
     end = f.select(F.max("order_purchase_date")).scalar()
     start = F.date_sub(end, last_days - 1)
     window = K.date_range_filter(f, "order_purchase_date", last_days=last_days)
@@ -113,7 +132,7 @@ def kpi_cards_date_range(spark: SparkSession, root: str, start: str | None = Non
     Without dates the range is the latest complete calendar year: 1 January to
     31 December of the latest year whose last day is on or before the latest
     purchase date."""
-    f = order_fact(spark, root)
+    f = order_measures(spark, root)
     if start is None or end is None:
         latest = f.agg(F.max("order_purchase_date")).first()[0]
         year = None if latest is None else (
@@ -146,11 +165,13 @@ def default_category(items: DataFrame) -> str | None:
 
 def category_drill_monthly_kpis(spark: SparkSession, root: str,
                                 category: str | None = None) -> DataFrame:
-    raw = load_tables(spark, root, tuple(dict.fromkeys(ITEM_INPUTS + ORDER_INPUTS)))
-    items = fact_items_of(raw)
+    raw = load_tables(spark, root, tuple(dict.fromkeys(PRODUCT_INPUTS + ORDER_INPUTS)))
+    items = M.item_products(raw["raw_order_items"], raw["raw_products"],
+                            raw["raw_category_translation"])
     if category is None:
         category = default_category(items)
-    return K.monthly_kpis(K.drill_filter(fact_orders_of(raw), category=category, items=items))
+    orders = M.order_measures(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"])
+    return K.monthly_kpis(K.drill_filter(orders, category=category, items=items))
 
 
 def item_contribution_by_category_month(spark: SparkSession, root: str) -> DataFrame:
@@ -160,20 +181,22 @@ def item_contribution_by_category_month(spark: SparkSession, root: str) -> DataF
 
 
 def kpis_by_day_of_week(spark: SparkSession, root: str) -> DataFrame:
-    return A.kpis_by_day_of_week(order_analysis_source(spark, root))
+    return A.kpis_by_day_of_week(M.with_calendar(order_measures(spark, root),
+                                                 "order_purchase_date"))
 
 
 def daily_kpi_series(spark: SparkSession, root: str) -> DataFrame:
-    raw = load_tables(spark, root, ORDER_INPUTS)
-    return A.daily_kpi_series(fact_orders_of(raw), M.dim_date(raw["raw_orders"]))
+    raw = load_tables(spark, root, MEASURE_INPUTS)
+    orders = M.order_measures(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"])
+    return A.daily_kpi_series(orders, M.dim_date(raw["raw_orders"]))
 
 
 def iso_weekly_orders(spark: SparkSession, root: str) -> DataFrame:
-    return A.iso_weekly_orders(order_fact(spark, root))
+    return A.iso_weekly_orders(order_measures(spark, root))
 
 
 def monthly_revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
-    return A.monthly_revenue_yoy(order_fact(spark, root))
+    return A.monthly_revenue_yoy(order_measures(spark, root))
 
 
 def revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -181,19 +204,19 @@ def revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return A.top_categories(item_fact(spark, root), n)
+    return A.top_categories(product_items(spark, root), n)
 
 
 def cancel_rate_alerts(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
-    return A.cancel_rate_alerts(order_fact(spark, root), threshold)
+    return A.cancel_rate_alerts(order_measures(spark, root), threshold)
 
 
 def revenue_decomposition(spark: SparkSession, root: str) -> DataFrame:
-    return A.revenue_decomposition(order_fact(spark, root))
+    return A.revenue_decomposition(order_measures(spark, root))
 
 
 def orders_aov_trend(spark: SparkSession, root: str) -> DataFrame:
-    return A.orders_aov_trend(order_fact(spark, root))
+    return A.orders_aov_trend(order_measures(spark, root))
 
 
 def _delta(df: DataFrame, member: str, measure: str, date_col: str, current, prior, n):
@@ -230,7 +253,7 @@ def fulfillment_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_days_histogram(spark: SparkSession, root: str, width: int = 1) -> DataFrame:
-    return A.delivery_days_histogram(order_fact(spark, root), width)
+    return A.delivery_days_histogram(order_measures(spark, root), width)
 
 
 def on_time_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -238,20 +261,23 @@ def on_time_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def on_time_by_category(spark: SparkSession, root: str) -> DataFrame:
-    raw = load_tables(spark, root, tuple(dict.fromkeys(ITEM_INPUTS + ORDER_INPUTS)))
-    return A.on_time_by_category(fact_orders_of(raw), fact_items_of(raw))
+    raw = load_tables(spark, root, tuple(dict.fromkeys(PRODUCT_INPUTS + ORDER_INPUTS)))
+    items = M.item_products(raw["raw_order_items"], raw["raw_products"],
+                            raw["raw_category_translation"])
+    orders = M.order_measures(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"])
+    return A.on_time_by_category(orders, items)
 
 
 def cancel_rate_by_delay(spark: SparkSession, root: str) -> DataFrame:
-    return A.cancel_rate_by_delay(order_fact(spark, root))
+    return A.cancel_rate_by_delay(order_measures(spark, root))
 
 
 def gmv_pareto_by_category(spark: SparkSession, root: str, cutoff: float = 0.8) -> DataFrame:
-    return A.gmv_pareto_by_category(item_fact(spark, root), cutoff)
+    return A.gmv_pareto_by_category(product_items(spark, root), cutoff)
 
 
 def gmv_pareto_by_product(spark: SparkSession, root: str, cutoff: float = 0.8) -> DataFrame:
-    return A.gmv_pareto_by_product(item_fact(spark, root), cutoff)
+    return A.gmv_pareto_by_product(product_items(spark, root), cutoff)
 
 
 def growth_size_matrix(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
@@ -263,23 +289,23 @@ def portfolio_actions(spark: SparkSession, root: str, year: int | None = None) -
 
 
 def top_bottom_products(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return A.top_bottom_products(item_fact(spark, root), n)
+    return A.top_bottom_products(product_items(spark, root), n)
 
 
 def top_bottom_products_per_category(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return A.top_bottom_products_per_category(item_fact(spark, root), n)
+    return A.top_bottom_products_per_category(product_items(spark, root), n)
 
 
 def price_bands(spark: SparkSession, root: str, edges=A.PRICE_EDGES) -> DataFrame:
-    return A.price_bands(item_fact(spark, root), edges)
+    return A.price_bands(product_items(spark, root), edges)
 
 
 def seasonality_index(spark: SparkSession, root: str) -> DataFrame:
-    return A.seasonality_index(order_fact(spark, root))
+    return A.seasonality_index(order_measures(spark, root))
 
 
 def cancellation_loss(spark: SparkSession, root: str, reduction: float = 0.1) -> DataFrame:
-    return A.cancellation_loss(order_fact(spark, root), reduction)
+    return A.cancellation_loss(order_measures(spark, root), reduction)
 
 
 # ---- customers and RFM ------------------------------------------------------------------
@@ -374,8 +400,10 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
 
 def item_join_coverage(spark: SparkSession, root: str) -> DataFrame:
     raw = load_tables(spark, root, ITEM_INPUTS)
+    items = M.item_products(raw["raw_order_items"], raw["raw_products"],
+                            raw["raw_category_translation"])
     return Q.item_join_coverage(raw["raw_order_items"], raw["raw_orders"], raw["raw_products"],
-                                fact_items_of(raw))
+                                items)
 
 
 def _marts(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
