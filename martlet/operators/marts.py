@@ -190,6 +190,25 @@ def item_products(items: DataFrame, products: DataFrame, translation: DataFrame)
         F.lit(1).cast("smallint").alias("item_cnt"))
 
 
+def dated_item_products(items: DataFrame, orders: DataFrame, products: DataFrame,
+                        translation: DataFrame) -> DataFrame:
+    """``item_products`` plus the order date and status from the item's order,
+    for product analyses over time; no customer join.  With unique order and
+    product ids its rows equal the item fact's same columns."""
+    order_side = orders.select(
+        "order_id", "order_status",
+        F.to_date(parse_timestamp("order_purchase_timestamp", "order_purchase_timestamp"))
+        .alias("order_date"))
+    dated = left_join_null_keys_aside(items, order_side, "order_id")
+    return with_product(dated, products, translation).select(
+        "order_id", "order_item_id", "product_id", "seller_id", "order_date", "order_status",
+        "product_category_name",
+        F.col("product_category_name_english").alias("product_category_en"),
+        F.col("price").alias("item_price"), "freight_value",
+        item_gmv("price", "freight_value").alias("item_gmv"),
+        F.lit(1).cast("smallint").alias("item_cnt"))
+
+
 def wide_fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
                           products: DataFrame, translation: DataFrame) -> DataFrame:
     """Item fact in wide form: all raw item, product and customer columns kept.

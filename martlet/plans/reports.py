@@ -47,6 +47,18 @@ def product_items(spark: SparkSession, root: str) -> DataFrame:
 MEASURE_INPUTS = ("raw_orders", "raw_order_payments", "raw_order_items")
 
 
+DATED_PRODUCT_INPUTS = ("raw_order_items", "raw_orders", "raw_products",
+                        "raw_category_translation")
+
+
+def dated_product_items(spark: SparkSession, root: str) -> DataFrame:
+    """Item rows with product attributes, GMV and the order date, for product
+    analyses over time."""
+    raw = load_tables(spark, root, DATED_PRODUCT_INPUTS)
+    return M.dated_item_products(raw["raw_order_items"], raw["raw_orders"], raw["raw_products"],
+                                 raw["raw_category_translation"])
+
+
 def order_measures(spark: SparkSession, root: str) -> DataFrame:
     """Order fact columns that need no customer attribute, for order KPIs."""
     raw = load_tables(spark, root, MEASURE_INPUTS)
@@ -175,7 +187,7 @@ def category_drill_monthly_kpis(spark: SparkSession, root: str,
 
 
 def item_contribution_by_category_month(spark: SparkSession, root: str) -> DataFrame:
-    items = item_fact(spark, root)
+    items = dated_product_items(spark, root)
     return K.item_contribution(items, ["product_category_en",
                                        K.year_month("order_date").alias("year_month")])
 
@@ -234,13 +246,13 @@ def contribution_delta_by_state(spark: SparkSession, root: str, current: str | N
 
 def contribution_delta_by_category(spark: SparkSession, root: str, current: str | None = None,
                                    prior: str | None = None, n: int = 5) -> DataFrame:
-    return _delta(item_fact(spark, root), "product_category_en", "item_gmv", "order_date",
+    return _delta(dated_product_items(spark, root), "product_category_en", "item_gmv", "order_date",
                   current, prior, n)
 
 
 def contribution_delta_by_seller(spark: SparkSession, root: str, current: str | None = None,
                                  prior: str | None = None, n: int = 5) -> DataFrame:
-    return _delta(item_fact(spark, root), "seller_id", "item_gmv", "order_date",
+    return _delta(dated_product_items(spark, root), "seller_id", "item_gmv", "order_date",
                   current, prior, n)
 
 
@@ -281,11 +293,11 @@ def gmv_pareto_by_product(spark: SparkSession, root: str, cutoff: float = 0.8) -
 
 
 def growth_size_matrix(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
-    return A.growth_size_matrix(item_fact(spark, root), year)
+    return A.growth_size_matrix(dated_product_items(spark, root), year)
 
 
 def portfolio_actions(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
-    return A.portfolio_actions(A.growth_size_matrix(item_fact(spark, root), year))
+    return A.portfolio_actions(A.growth_size_matrix(dated_product_items(spark, root), year))
 
 
 def top_bottom_products(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
