@@ -70,8 +70,18 @@ def key_repetition(df: DataFrame, keys) -> DataFrame:
 
 
 def exact_repeat_rows(df: DataFrame) -> DataFrame:
-    """One row: rows beyond the first per identical whole row."""
-    g = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """One row: rows beyond the first per identical whole row.
+
+    Only 64-bit row hashes are shuffled to find hashes seen more than once; the
+    rows behind those (the repeats, plus rare hash collisions) are then grouped
+    on all their columns, so the count is exact without shuffling whole rows of
+    the entire table."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    hashed = df.withColumn("_h", F.xxhash64(*cols))
+    candidates = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).select("_h"))
+    repeats = hashed.join(candidates, "_h", "left_semi").drop("_h")
+    g = repeats.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return g.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")
                  .alias("exact_repeat_rows"))
 

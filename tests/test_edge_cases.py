@@ -176,3 +176,12 @@ def test_shapes_and_value_counts(spark, edge_root):
     by_cat = K.drill_filter(reports.order_fact(spark, edge_root), category="category_a",
                             items=reports.item_fact(spark, edge_root))
     assert sorted(r["order_id"] for r in by_cat.collect()) == ["o1"]
+
+
+def test_exact_repeats_count_whole_rows(spark):
+    rows = [("a", 1, None), ("a", 1, None), ("a", 1, None), ("a", 2, None), (None, None, None),
+            (None, None, None), ("b", 1, "x"), ("b", 1, "y")]
+    df = spark.createDataFrame(rows, "k string, n int, t string")
+    assert Q.exact_repeat_rows(df).first()[0] == 3
+    rep = Q.key_repetition(df, ["k"]).first()
+    assert (rep["surplus_rows"], rep["repeated_keys"], rep["rows_minus_distinct"]) == (5, 3, 6)
