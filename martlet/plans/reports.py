@@ -22,6 +22,10 @@ from martlet.sources.raw import load_all_raw, load_tables
 ORDER_INPUTS = ("raw_orders", "raw_order_payments", "raw_order_items", "raw_customers")
 ITEM_INPUTS = ("raw_order_items", "raw_orders", "raw_customers", "raw_products",
                "raw_category_translation")
+MEASURE_INPUTS = ("raw_orders", "raw_order_payments", "raw_order_items")
+PRODUCT_INPUTS = ("raw_order_items", "raw_products", "raw_category_translation")
+DATED_PRODUCT_INPUTS = ("raw_order_items", "raw_orders", "raw_products",
+                        "raw_category_translation")
 
 
 def fact_orders_of(raw: dict[str, DataFrame]) -> DataFrame:
@@ -34,7 +38,20 @@ def fact_items_of(raw: dict[str, DataFrame]) -> DataFrame:
                               raw["raw_products"], raw["raw_category_translation"])
 
 
-PRODUCT_INPUTS = ("raw_order_items", "raw_products", "raw_category_translation")
+def order_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The full order fact (customer attributes and first-purchase flag included)."""
+    return fact_orders_of(load_tables(spark, root, ORDER_INPUTS))
+
+
+def item_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The full item fact (order and customer attributes included)."""
+    return fact_items_of(load_tables(spark, root, ITEM_INPUTS))
+
+
+def order_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Order fact columns that need no customer attribute, for order KPIs."""
+    raw = load_tables(spark, root, MEASURE_INPUTS)
+    return M.order_measures(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"])
 
 
 def product_items(spark: SparkSession, root: str) -> DataFrame:
@@ -44,13 +61,6 @@ def product_items(spark: SparkSession, root: str) -> DataFrame:
                            raw["raw_category_translation"])
 
 
-MEASURE_INPUTS = ("raw_orders", "raw_order_payments", "raw_order_items")
-
-
-DATED_PRODUCT_INPUTS = ("raw_order_items", "raw_orders", "raw_products",
-                        "raw_category_translation")
-
-
 def dated_product_items(spark: SparkSession, root: str) -> DataFrame:
     """Item rows with product attributes, GMV and the order date, for product
     analyses over time."""
@@ -59,20 +69,6 @@ def dated_product_items(spark: SparkSession, root: str) -> DataFrame:
                                  raw["raw_category_translation"])
 
 
-def order_measures(spark: SparkSession, root: str) -> DataFrame:
-    """Order fact columns that need no customer attribute, for order KPIs."""
-    raw = load_tables(spark, root, MEASURE_INPUTS)
-    return M.order_measures(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"])
-
-
-def order_fact(spark: SparkSession, root: str) -> DataFrame:
-    return fact_orders_of(load_tables(spark, root, ORDER_INPUTS))
-
-
-def item_fact(spark: SparkSession, root: str) -> DataFrame:
-    return fact_items_of(load_tables(spark, root, ITEM_INPUTS))
-
-
 # ---- marts in wide form and analysis sources -------------------------------------------
 
 def wide_fact_orders(spark: SparkSession, root: str) -> DataFrame:
