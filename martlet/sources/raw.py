@@ -68,17 +68,20 @@ def load_all_raw(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[s
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
-             null_tokens: tuple[str, ...] = (), multi_line: bool = False) -> DataFrame:
+             null_tokens: tuple[str, ...] = (), multi_line: bool = False,
+             infer_schema: bool = False) -> DataFrame:
     """Read a CSV file with a header row, binding columns by header name.
 
     Every field is read as text and then cast by name, so the column order of
     the file never matters.  A byte-order mark and CRLF line ends are handled by
     the reader; an empty field is NULL and ``null_tokens`` adds more NULL words.
     ``multi_line`` allows quoted fields with line breaks, at the price of reading
-    each file in one task.
+    each file in one task.  Without a schema every column is text, unless
+    ``infer_schema`` asks Spark to infer types (an extra pass over the file).
     """
     text = (spark.read.option("header", True).option("encoding", "UTF-8")
-            .option("multiLine", multi_line).option("mode", "FAILFAST").csv(path))
+            .option("multiLine", multi_line).option("mode", "FAILFAST")
+            .option("inferSchema", infer_schema and schema is None).csv(path))
     # The header may carry stray characters around a name (a byte-order mark or
     # a carriage return); bind on the cleaned name.
     clean = {c: c.replace("﻿", "").replace("\r", "").strip() for c in text.columns}
