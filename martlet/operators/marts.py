@@ -69,24 +69,41 @@ def with_customer(df: DataFrame, customers: DataFrame, spread: str = "order_id")
             .join(cust, "_cust_key", "left").drop("_cust_key"))
 
 
+# A person with more orders than this is "hot": their earliest purchase is
+# broadcast instead of shuffled.  Hot people number at most rows / HOT_KEY_ROWS,
+# which bounds the broadcast (1e11 orders give at most 1e5 hot people).
+HOT_KEY_ROWS = 1_000_000
+
+
 def first_purchase_flag(df: DataFrame, person: str = "customer_unique_id",
-                        ts: str = "order_purchase_timestamp",
-                        spread: str = "order_id") -> DataFrame:
+                        ts: str = "order_purchase_timestamp", spread: str = "order_id",
+                        hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Adds ``is_new_customer``: 1 when the purchase time equals the person's
     earliest, ties all 1; 0 otherwise (a NULL time included); NULL without a person.
 
-    The earliest time comes from a partial aggregate per person joined back, so
-    a person with a huge share of orders is split by adaptive skew handling
-    rather than held in one window partition.
+    The earliest time comes from a partial aggregate per person joined back,
+    not a window, so no task holds all orders of one person.  People with more
+    than ``hot_key_rows`` orders get their earliest time through a broadcast
+    join (bounded, see ``HOT_KEY_ROWS``) and their rows are spread by order,
+    so a person with a third of all orders does not land in one task; the
+    others are joined on the person key as usual.
     """
     firsts = (df.where(F.col(person).isNotNull()).groupBy(person)
-              .agg(F.min(ts).alias("_first_ts"))
-              .withColumnRenamed(person, "_person_key"))
-    joined = (df.withColumn("_person_key", spread_null_key(F.col(person), F.col(spread)))
-              .join(firsts, "_person_key", "left").drop("_person_key"))
+              .agg(F.min(ts).alias("_first_ts"), F.count(F.lit(1)).alias("_n")))
+    hot = (firsts.where(F.col("_n") > hot_key_rows)
+           .select(F.col(person).alias("_hot_key"), F.col("_first_ts").alias("_hot_first")))
+    cold = (firsts.where(F.col("_n") <= hot_key_rows)
+            .select(F.col(person).alias("_person_key"), "_first_ts"))
+    tagged = df.join(F.broadcast(hot), F.col(person) == F.col("_hot_key"), "left").drop("_hot_key")
+    bypass = F.col("_hot_first").isNotNull() | F.col(person).isNull()
+    key = F.when(bypass, F.concat(F.lit("\u0000spread:"), F.col(spread).cast("string"))
+                 ).otherwise(F.col(person))
+    joined = tagged.withColumn("_person_key", key).join(cold, "_person_key", "left")
+    first = F.coalesce(F.col("_hot_first"), F.col("_first_ts"))
     flag = (F.when(F.col(person).isNull(), F.lit(None))
-            .when(F.col(ts) == F.col("_first_ts"), F.lit(1)).otherwise(F.lit(0)))
-    return joined.withColumn("is_new_customer", flag.cast("smallint")).drop("_first_ts")
+            .when(F.col(ts) == first, F.lit(1)).otherwise(F.lit(0)))
+    return (joined.withColumn("is_new_customer", flag.cast("smallint"))
+            .drop("_person_key", "_first_ts", "_hot_first"))
 
 
 def _order_measures_wide(orders: DataFrame, items: DataFrame, payments: DataFrame,
@@ -131,11 +148,12 @@ def order_measures(orders: DataFrame, items: DataFrame, payments: DataFrame,
 
 
 def wide_fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
-                     customers: DataFrame, day_rounding: str = "trunc") -> DataFrame:
+                     customers: DataFrame, day_rounding: str = "trunc",
+                     hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Order fact in wide form: all raw order and customer columns kept."""
     o = _order_measures_wide(orders, items, payments, day_rounding)
     o = with_customer(o, customers)
-    o = first_purchase_flag(o)
+    o = first_purchase_flag(o, hot_key_rows=hot_key_rows)
     return o.select(WIDE_ORDER_COLUMNS)
 
 
@@ -147,10 +165,11 @@ def fact_orders_from_wide(wide: DataFrame) -> DataFrame:
 
 
 def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
-                customers: DataFrame, day_rounding: str = "trunc") -> DataFrame:
+                customers: DataFrame, day_rounding: str = "trunc",
+                hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per raw order, every status kept, with the 19 mart columns."""
     return fact_orders_from_wide(
-        wide_fact_orders(orders, items, payments, customers, day_rounding))
+        wide_fact_orders(orders, items, payments, customers, day_rounding, hot_key_rows))
 
 
 def product_side(products: DataFrame, translation: DataFrame) -> DataFrame:
