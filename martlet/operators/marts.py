@@ -106,13 +106,8 @@ def first_purchase_flag(df: DataFrame, person: str = "customer_unique_id",
             .drop("_person_key", "_first_ts", "_hot_first"))
 
 
-def _order_measures_wide(orders: DataFrame, items: DataFrame, payments: DataFrame,
-                         day_rounding: str = "trunc") -> DataFrame:
-    """Raw orders (times parsed) with payment total, item count and the derived
-    delivery, cancel and revenue measures; no customer attribute."""
-    o = parsed_orders(orders)
-    o = (o.join(payments_per_order(payments), "order_id", "left")
-         .join(items_per_order(items), "order_id", "left"))
+def _with_order_measures(o: DataFrame, day_rounding: str = "trunc") -> DataFrame:
+    """Derived order measures from parsed times, payment total and item count."""
     purchased = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
@@ -128,6 +123,27 @@ def _order_measures_wide(orders: DataFrame, items: DataFrame, payments: DataFram
     })
 
 
+def _order_measures_wide(orders: DataFrame, items: DataFrame, payments: DataFrame,
+                         day_rounding: str = "trunc") -> DataFrame:
+    """Raw orders (times parsed) with payment total, item count and the derived
+    delivery, cancel and revenue measures; no customer attribute."""
+    o = parsed_orders(orders)
+    o = (o.join(payments_per_order(payments), "order_id", "left")
+         .join(items_per_order(items), "order_id", "left"))
+    return _with_order_measures(o, day_rounding)
+
+
+def fact_orders_from_parts(orders: DataFrame, totals: DataFrame, customers: DataFrame,
+                           day_rounding: str = "trunc",
+                           hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The order fact from orders whose times are already parsed (columns as in
+    the raw table) and per-order totals (order_id, payment_value_total,
+    items_cnt) kept elsewhere, for example maintained incrementally."""
+    o = orders.join(totals, "order_id", "left")
+    o = with_customer(_with_order_measures(o, day_rounding), customers)
+    return fact_orders_from_wide(first_purchase_flag(o, hot_key_rows=hot_key_rows))
+
+
 MART_NAMES = {"order_purchase_timestamp": "order_purchase_ts",
               "order_delivered_customer_date": "order_delivered_ts",
               "order_estimated_delivery_date": "order_estimated_ts"}

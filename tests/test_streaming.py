@@ -86,3 +86,29 @@ def test_payment_totals_resume_without_double_counting(spark, scratch):
              .agg(F.count(F.lit(1)).alias("n"), F.sum("payment_value").alias("t")).collect())
     assert {r["order_id"]: (r["n"], r["t"]) for r in batch} == {
         k: (v["payment_rows"], v["payment_value_total"]) for k, v in got.items()}
+
+
+def test_interrupted_refresh_is_repeated(spark, scratch):
+    base = os.path.join(scratch, "in")
+    names = ("raw_orders", "raw_order_payments", "raw_order_items", "raw_customers")
+    sources = {n: os.path.join(base, n) for n in names}
+    rows = edge_data.raw_rows()
+    for n in names:
+        _drop(spark, sources[n], n, rows[n][:3], 0)
+    state = os.path.join(scratch, "state")
+    m = OrderFactMaintainer(spark, sources, state)
+    m.run()
+    committed = m.fact().collect()
+    # A refresh that stopped after writing part of its next version leaves
+    # uncommitted folders behind (made up here by writing wrong rows).
+    bogus = m.fact().limit(1).withColumn("items_cnt", F.lit(99))
+    bogus.write.parquet(os.path.join(state, "fact_orders", "v=1"))
+    spark.createDataFrame([("o1", D("1.00"), 5, 5)], "order_id string, p decimal(22,2), pn long, n long") \
+        .write.parquet(os.path.join(state, "order_totals", "v=1"))
+    assert sorted(map(tuple, m.fact().collect())) == sorted(map(tuple, committed))
+    for n in names:
+        if rows[n][3:]:
+            _drop(spark, sources[n], n, rows[n][3:], 1)
+    m.run()
+    raw_root = edge_data.write_raw(spark, os.path.join(scratch, "raw"))
+    _same(m.fact(), reports.order_fact(spark, raw_root))
