@@ -97,3 +97,16 @@ def test_bucketed_staging_removes_order_shuffles(spark, data_root, scratch, caps
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_order_kpis_skip_the_customer_join(spark, root, capsys):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(reports.monthly_kpi_cards(spark, root), capsys)
+        assert "raw_customers" not in plan and "raw_order_items" not in plan
+        assert plan.count("Arguments: hashpartitioning(") <= 3
+        items_plan = _plan(reports.top_bottom_products_per_category(spark, root), capsys)
+        assert "raw_orders" not in items_plan and "raw_customers" not in items_plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
