@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.llm.tables import quoted, read_table, stored
-from martlet.llm.token_files import _by_size
 from martlet.llm.tokens import BYTE_VOCABULARY, WordEncoder, default_tokenizer, read_definition, with_end
+from martlet.llm.words import runs_of_texts
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -138,8 +138,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, *, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.shared(definition, keeps_spaces)
         for batch in batches:
-            for run in _by_size(batch.column(1)):
-                ids, counts = with_end(*encoder.encode(batch.column(1).slice(*run).to_pylist()), end_id)
+            done = 0
+            for texts in runs_of_texts(batch.column(1)):
+                ids, counts = with_end(*encoder.encode(texts.to_pylist()), end_id)
                 number = -(-counts // capacity)
                 doc = np.repeat(np.arange(len(counts)), number)
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(number) - number, number)
@@ -149,11 +150,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, *, end_id:
                 at = ((np.cumsum(counts) - counts)[doc] + start) * 4
                 data = ids.astype("<u4").tobytes()
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column(0).slice(*run).take(pa.array(doc)),
+                    "doc_id": batch.column(0).take(pa.array(done + doc)),
                     "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
                     "length": pa.array(length, pa.int64()),
                     "ids": pa.array([data[a:b] for a, b in zip(at.tolist(), (at + length * 4).tolist())],
                                     pa.binary())})
+                done += len(texts)
 
     return docs.select(quoted(id_col).cast("long").alias("doc_id"),
                        quoted(text_col).alias("text")).mapInArrow(cut, PIECES)

@@ -27,12 +27,11 @@ from pyspark.sql import types as T
 from martlet.llm import simple8b
 from martlet.llm.tables import quoted, read_table
 from martlet.llm.tokens import WORD_VOCABULARY, WordEncoder, default_tokenizer, read_definition, with_end
+from martlet.llm.words import runs_of_texts
 from martlet.session import scratch_path
 
 FILE_SCHEMA = ("part int, start long, doc_ids array<long>, counts array<long>, "
                "words binary, blocks array<int>, escapes binary")
-ROW_IDS = 1 << 20
-
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int = 1,
                       keeps_spaces: bool = False, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -49,18 +48,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id
         encoder = WordEncoder.shared(definition, keeps_spaces)
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for piece in _by_size(batch.column(1)):
-                texts = batch.column(1).slice(*piece).to_pylist()
-                ids, counts = with_end(*encoder.encode(texts), end_id)
+            done = 0
+            for texts in runs_of_texts(batch.column(1)):
+                ids, counts = with_end(*encoder.encode(texts.to_pylist()), end_id)
                 words, blocks, escapes = simple8b.encode(ids)
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([part], pa.int32()), "start": pa.array([start], pa.int64()),
-                    "doc_ids": pa.array([batch.column(0).slice(*piece).to_pylist()], pa.list_(pa.int64())),
+                    "doc_ids": pa.array([batch.column(0).slice(done, len(texts)).to_pylist()], pa.list_(pa.int64())),
                     "counts": pa.array([counts], pa.list_(pa.int64())),
                     "words": [words.astype("<u8").tobytes()],
                     "blocks": pa.array([blocks], pa.list_(pa.int32())),
                     "escapes": [escapes.astype("<u8").tobytes()]})
                 start += len(ids)
+                done += len(texts)
 
     rows = docs.select(quoted(id_col).cast("long").alias("doc_id"), quoted(text_col).alias("text"))
     # Repeated ids are split over ranges by text length, then by a number of the row.
@@ -69,17 +69,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id
     ordered.select("doc_id", "text").mapInArrow(encode, FILE_SCHEMA).write.parquet(path)
 
 
-def _by_size(texts: pa.Array, most: int = 4 * ROW_IDS) -> Iterator[tuple[int, int]]:
-    """(offset, length) of runs of about ``most`` characters; a longer text is a run of its own."""
-    sizes = np.array([len(t) if t is not None else 0 for t in (x.as_buffer() for x in texts)]) \
-        if pa.types.is_large_string(texts.type) or pa.types.is_string(texts.type) else np.zeros(len(texts))
-    group = np.cumsum(sizes) // most
-    edges = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(texts)]])
-    for a, b in zip(edges[:-1], edges[1:]):
-        if b > a:
-            yield int(a), int(b - a)
-
-
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (ids of all documents before it)
     and ``ids`` (its ids as 32-bit little-endian integers)."""
