@@ -39,34 +39,28 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """Map every vertex of an undirected edge list to the smallest vertex it reaches.
 
     ``edges`` holds integer vertices in columns ``a`` and ``b``.  Returns one row
-    (``vertex``, ``component``) per vertex that has an edge.  Each round links
-    every vertex to its smallest neighbour and then follows that neighbour's own
-    link (large-star and small-star contraction), so chains of length n take
-    about log n rounds.  No vertex ever gathers its neighbours in memory: both
-    steps are a grouped minimum and a join.
+    (``vertex``, ``component``) per vertex with an edge to another one.  Each round
+    points the larger neighbours of every vertex to its smallest neighbour, then the
+    smaller ones (large-star and small-star contraction), so a chain of n edges takes about
+    log n rounds.  No vertex's neighbours are gathered: a step is a grouped minimum, stored,
+    and a join of two plain tables, which adaptive execution splits where a vertex is hot.
     """
-    links = stored(
-        edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .where("u <> v").distinct(), "links")
+    links = stored(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                   .where("u <> v").distinct(), "links")
+    size = None
     while True:
-        # Large star: every larger neighbour of u moves to u's smallest neighbour.
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (both.where("v > u").join(least, "u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        # Small star: the smaller neighbours of u, and u, move to the smallest.
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(least, "u")
-                 .select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
-                                           F.struct("u", F.col("m").alias("v")))).alias("e"))
-                 .select("e.u", "e.v").where("u <> v").distinct())
-        contracted = stored(small, "links")
-        # Done when every vertex has one link and no root is linked itself.
-        shape = contracted.groupBy("u").agg(F.count("*").alias("n"))
-        many = shape.where("n > 1").limit(1).count()
-        if not many and not contracted.join(
-                contracted.select(F.col("u").alias("v")), "v", "left_semi").limit(1).count():
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
+        large = stored(links.select(F.col("v").alias("u"), F.col("u").alias("v")).join(least, "u")
+                       .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "large")
+        least = stored(large.groupBy("u").agg(F.min("v").alias("m")), "least")
+        small = large.join(least, "u").select(
+            F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
+                              F.struct("u", F.col("m").alias("v")))).alias("e")).select("e.*")
+        links = stored(small.where("u <> v").distinct(), "links")
+        # Stars are left when no vertex has two links and no centre has one itself.
+        before, size = size, links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if size == before or not size[0]:
             break
-        links = contracted
-    return contracted.select(F.col("u").alias("vertex"), F.col("v").alias("component")).union(
-        contracted.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct())
+    return links.select(F.col("u").alias("vertex"), F.col("v").alias("component")).union(
+        links.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct())
