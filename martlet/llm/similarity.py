@@ -104,8 +104,10 @@ def _set_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
         scan, "doc_id long, n_shingles long, hash_a long, hash_b long, keys array<long>")
 
 
-def _member_sets(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
-    """The sets of ``members`` (vertex, component), as 64-bit integers in ascending order."""
+def member_sets(members: DataFrame, words: int) -> DataFrame:
+    """The shingle set of each row's ``text``, as 64-bit integers in ascending order.
+
+    Takes ``component``, ``vertex`` and ``text``; gives ``component``, ``doc``, ``size`` and ``shingles``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -117,9 +119,8 @@ def _member_sets(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
                     "size": np.diff(edges), "shingles": [data[a:b] for a, b in zip(cut[:-1], cut[1:])]})
                 done += len(run)
 
-    return (members.join(docs.select(F.col("doc_id").alias("vertex"), "text"), "vertex")
-            .select("component", "vertex", "text")
-            .mapInArrow(scan, "component long, doc long, size long, shingles binary"))
+    return members.select("component", "vertex", "text").mapInArrow(
+        scan, "component long, doc long, size long, shingles binary")
 
 
 def _distance(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -194,7 +195,7 @@ class _Family:
                     self.root[self.root == high] = low
 
 
-def _links(families: DataFrame, percent: int) -> DataFrame:
+def family_links(families: DataFrame, percent: int) -> DataFrame:
     """Links between members of a family, enough to connect all that its links connect.
 
     A family of many shingles is cut into cells by distance to its pivot, its smallest document,
@@ -248,8 +249,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     met = keys.withColumn("first", F.min("doc_id").over(Window.partitionBy("key")))
     members = stored(connected_components(met.where("doc_id <> first").select("doc_id", "first").distinct(),
                                           "doc_id", "first"), "members")
-    families = stored(_member_sets(docs, members, words), "member-sets")
-    groups = connected_components(_links(families, percent))
+    families = stored(member_sets(
+        members.join(docs.withColumnRenamed("doc_id", "vertex"), "vertex"), words), "member-sets")
+    groups = connected_components(family_links(families, percent))
     named = stored(equal.join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
         "hash_a", "hash_b", F.coalesce("component", "doc_id").alias("component_id")), "groups")
     empty = F.col("n_shingles") == 0
