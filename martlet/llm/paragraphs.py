@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.llm.similarity import family_links, member_sets
-from martlet.llm.tables import connected_components, fresh_name, quoted, read_table, stored
+from martlet.llm.tables import connected_components, fresh_name, likely_among, quoted, read_table, stored
 from martlet.llm.words import SPACES, mixed, runs_of_texts, shingles, split_words
 
 PARAGRAPH = ("doc_id long, paragraph int, start int, end int, n_words int, "
@@ -97,7 +97,8 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, leas
     keys = (held.join(equal.select("vertex"), "vertex", "left_semi").select("vertex", F.explode("bands").alias("key")))
     met = keys.withColumn("first", F.min("vertex").over(Window.partitionBy("key"))).where("vertex <> first")
     members = connected_components(met.select("vertex", "first").distinct(), "vertex", "first")
-    texts = (members.join(held.select("vertex", "doc_id", "start", "end"), "vertex").join(docs, "doc_id")
+    places = stored(members.join(held.select("vertex", "doc_id", "start", "end"), "vertex"), "member-places")
+    texts = (places.join(likely_among(docs, "doc_id", places.select("doc_id")), "doc_id")
              .select("component", "vertex", F.expr("substring(text, start + 1, end - start)").alias("text")))
     families = stored(member_sets(texts, words).dropDuplicates(["doc"]), "paragraph-sets")
     groups = connected_components(family_links(families, percent))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.tables import connected_components, fresh_name, quoted, read_table, stored
+from martlet.llm.tables import connected_components, fresh_name, likely_among, quoted, read_table, stored
 from martlet.llm.words import SPACES, distinct_by_text, mixed, runs_of_texts, shingles, split_words
 
 CELL_SHINGLES = 1 << 16
@@ -250,7 +250,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     members = stored(connected_components(met.where("doc_id <> first").select("doc_id", "first").distinct(),
                                           "doc_id", "first"), "members")
     families = stored(member_sets(
-        members.join(docs.withColumnRenamed("doc_id", "vertex"), "vertex"), words), "member-sets")
+        members.join(likely_among(docs, "doc_id", members).withColumnRenamed("doc_id", "vertex"), "vertex"), words), "member-sets")
     groups = connected_components(family_links(families, percent))
     named = stored(equal.join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
         "hash_a", "hash_b", F.coalesce("component", "doc_id").alias("component_id")), "groups")

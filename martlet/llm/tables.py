@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def likely_among(df: DataFrame, id_col: str, ids: DataFrame, bits: int = 1 << 24) -> DataFrame:
+    """The rows of ``df`` whose id may be in ``ids``, and few others, without a shuffle.
+
+    For use before a join with few of the rows: it looks up a hash of the id in a table of
+    ``bits`` bits (2 MB), so no row of ``ids`` is missed however many there are."""
+    def bit(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column.cast("long")), F.lit(bits))
+
+    words = (ids.select(bit(F.col(ids.columns[0])).alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("mask")).toArrow())
+    table = np.zeros(bits // 64, np.int64)
+    table[words["word"].to_numpy()] = words["mask"].to_numpy()
+    held = df.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def among(places: pa.Array) -> pa.Array:
+        place = places.to_numpy(zero_copy_only=False)
+        return pa.array((held.value[place // 64] >> (place % 64)) & 1 == 1)
+
+    return df.where(among(bit(quoted(id_col))))
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Map every vertex of an undirected edge list to the smallest vertex it reaches.
 
