@@ -25,6 +25,7 @@ from martlet.llm.tables import connected_components, fresh_name, likely_among, q
 from martlet.llm.words import SPACES, distinct_by_text, mixed, runs_of_texts, shingles, split_words
 
 CELL_SHINGLES = 1 << 16
+CELL_DOCUMENTS = 512
 _SEEDS = 4
 _LEAF = 256
 
@@ -185,7 +186,7 @@ class _Family:
             has = np.zeros((len(own), 4096), np.float32)
             has[doc[a:b], column[a:b] - first] = 1
             both += has @ has.T
-        both = np.rint(both).astype(np.int64)
+        both = np.rint(both).astype(np.int32)
         either = self.size[own][:, None] + self.size[own] - both
         linked = 100 * both >= self.percent * either
         for i in range(len(own)):
@@ -198,12 +199,13 @@ class _Family:
 def family_links(families: DataFrame, percent: int) -> DataFrame:
     """Links between members of a family, enough to connect all that its links connect.
 
-    A family of many shingles is cut into cells by distance to its pivot, its smallest document,
+    A family of many documents or shingles is cut into cells by distance to its pivot, its smallest document,
     in steps of the reach r, and by hash.  Cells whose distances lie more than r apart are never
     compared, and a task gets two cells at most.
     """
     weights = stored(families.groupBy("component").agg(
-        F.ceil(F.sum("size") / CELL_SHINGLES).cast("int").alias("parts")), "families")
+        F.greatest(F.ceil(F.sum("size") / CELL_SHINGLES), F.ceil(F.count("*") / CELL_DOCUMENTS))
+        .cast("int").alias("parts")), "families")
     pivots = stored(families.where("doc = component").dropDuplicates(["component"])
                     .join(weights.where("parts > 1"), "component")
                     .select("component", F.col("shingles").alias("pivot")), "pivots")
