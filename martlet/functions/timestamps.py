@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 # Exact shape of export time text: four-digit year, two-digit fields, 24-hour clock.
-_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# \z is the very end; $ would also match before a final line break.
+_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c) -> Column:

@@ -137,16 +137,16 @@ def kpi_cards_date_range(spark: SparkSession, root: str, start: str | None = Non
                          end: str | None = None) -> DataFrame:
     """Headline KPIs of the orders purchased between two dates, both included.
 
-    Without dates the range is the latest complete calendar year: 1 January to
+    One date leaves the other side open.  Without any the range is the latest complete calendar year: 1 January to
     31 December of the latest year whose last day is on or before the latest
     purchase date."""
     f = order_measures(spark, root)
-    if start is None or end is None:
+    if start is None and end is None:
         latest = f.agg(F.max("order_purchase_date")).first()[0]
         year = None if latest is None else (
             latest.year if (latest.month, latest.day) == (12, 31) else latest.year - 1)
-        start = start or (f"{year:04d}-01-01" if year else None)
-        end = end or (f"{year:04d}-12-31" if year else None)
+        start = f"{year:04d}-01-01" if year else None
+        end = f"{year:04d}-12-31" if year else None
     window = K.date_range_filter(f, "order_purchase_date", start, end)
     return window.agg(*K.kpi_columns()).select(
         F.to_date(F.lit(start)).alias("start_date"), F.to_date(F.lit(end)).alias("end_date"),

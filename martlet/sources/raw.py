@@ -80,7 +80,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     ``infer_schema`` asks Spark to infer types (an extra pass over the file).
     """
     text = (spark.read.option("header", True).option("encoding", "UTF-8")
-            .option("multiLine", multi_line).option("mode", "FAILFAST")
+            .option("multiLine", multi_line).option("escape", '"').option("mode", "FAILFAST")
             .option("inferSchema", infer_schema and schema is None).csv(path))
     # The header may carry stray characters around a name (a byte-order mark or
     # a carriage return); bind on the cleaned name.
