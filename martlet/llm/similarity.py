@@ -42,8 +42,9 @@ def segment_keys(values: np.ndarray, edges: np.ndarray, percent: int) -> tuple[n
     """Keys of which linked, unequal sets share at least one, and the set of each.
 
     A set gives a key per segment for its own size class and the next.  An empty segment says
-    nothing, so sets that have one are dealt again by other hashes instead, which their partners
-    with the same empty segment are too; the last deal keeps empty segments.
+    nothing, so a class has as many spare segments as its sets commonly leave empty: linked sets
+    then share a filled one.  Sets with more empty ones are dealt again by other hashes, as are
+    partners that only share those; the last deal keeps empty segments.
     """
     size = np.diff(edges)
     classes = size_classes(percent, int(size.max(initial=1)) * 2)
@@ -52,7 +53,9 @@ def segment_keys(values: np.ndarray, edges: np.ndarray, percent: int) -> tuple[n
     for up in (0, 1):
         group = own_class + up
         differ = (100 - percent) * (classes[np.minimum(group + 1, len(classes) - 1)] - 1) // percent
-        segments = np.where((size > 0) & (differ > 0), differ + 1, 0)
+        expected = (differ + 1) * np.exp(-classes[np.minimum(group, len(classes) - 1)] / (differ + 1))
+        spare = np.where(expected < 0.1, 0, np.ceil(expected + 4 * np.sqrt(expected))).astype(np.int64)
+        segments = np.where((size > 0) & (differ > 0), differ + 1 + spare, 0)
         active = np.flatnonzero(segments)
         for seed in range(_SEEDS):
             if not len(active):
@@ -75,7 +78,7 @@ def segment_keys(values: np.ndarray, edges: np.ndarray, percent: int) -> tuple[n
             keep = used | (seed == _SEEDS - 1)
             keys.append(mixed(total ^ tag)[keep])
             owners.append(active[owner][keep])
-            active = active[np.bincount(owner, ~used, minlength=len(active)) > 0]
+            active = active[np.bincount(owner, ~used, minlength=len(active)) > spare[active]]
     return np.concatenate(keys), np.concatenate(owners)
 
 
