@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.tables import connected_components, fresh_name, likely_among, quoted, read_table, stored
+from martlet.llm.tables import (connected_components, fresh_name, likely_among, may_hold, quoted, read_table,
+                                repeated_keys, stored)
 from martlet.llm.words import SPACES, distinct_by_text, mixed, runs_of_texts, shingles, split_words
 
 CELL_SHINGLES = 1 << 16
@@ -87,25 +88,47 @@ def _sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_by_text(value, text, len(texts))
 
 
-def _set_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document its set's size, two hashes of the whole set, and its segment keys."""
+def _set_table(docs: DataFrame, words: int) -> DataFrame:
+    """Per document its set's size and two hashes of the whole set."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for run in runs_of_texts(batch.column(1)):
                 values, edges = _sets(run, words)
-                sums = [np.concatenate([[np.uint64(0)], np.cumsum(mixed(values ^ np.uint64(s)))]) for s in (3, 5)]
-                key, owner = segment_keys(values, edges, percent)
-                key = key[np.argsort(owner, kind="stable")].view(np.int64)
-                cut = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(run)))]).astype(np.int32)
+                sums = _set_hashes(values, edges)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).slice(done, len(run)), "n_shingles": np.diff(edges),
-                    "hash_a": np.diff(sums[0][edges]).view(np.int64), "hash_b": np.diff(sums[1][edges]).view(np.int64),
-                    "keys": pa.ListArray.from_arrays(pa.array(cut), pa.array(key))})
+                    "hash_a": sums[0], "hash_b": sums[1]})
+                done += len(run)
+
+    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, n_shingles long, hash_a long, hash_b long")
+
+
+def _set_hashes(values: np.ndarray, edges: np.ndarray) -> list[np.ndarray]:
+    sums = [np.concatenate([[np.uint64(0)], np.cumsum(mixed(values ^ np.uint64(s)))]) for s in (3, 5)]
+    return [np.diff(total[edges]).view(np.int64) for total in sums]
+
+
+def _key_table(docs: DataFrame, words: int, percent: int, repeated=None) -> DataFrame:
+    """All segment keys; with a broadcast table of ``repeated`` ones only those, and whose they are."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for run in runs_of_texts(batch.column(1)):
+                values, edges = _sets(run, words)
+                key, owner = segment_keys(values, edges, percent)
+                columns = {}
+                if repeated is not None:
+                    keep = may_hold(repeated.value, key)
+                    key, owner = key[keep], owner[keep]
+                    sums = _set_hashes(values, edges)
+                    columns = {"doc_id": batch.column(0).slice(done, len(run)).take(pa.array(owner)),
+                               "hash_a": sums[0][owner], "hash_b": sums[1][owner]}
+                yield pa.RecordBatch.from_pydict(columns | {"key": key.view(np.int64)})
                 done += len(run)
 
     return docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, n_shingles long, hash_a long, hash_b long, keys array<long>")
+        scan, "key long" if repeated is None else "doc_id long, hash_a long, hash_b long, key long")
 
 
 def member_sets(members: DataFrame, words: int) -> DataFrame:
@@ -246,11 +269,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     the same doc_id are one document for links.  Equal sets are joined by a hash of 128 bits.
     """
     docs = docs.select("doc_id", "text")
-    sets = stored(_set_table(docs, words, percent), "sets")
+    sets = stored(_set_table(docs, words), "sets")
     whole = sets.where("n_shingles > 0 and doc_id is not null")
     equal = stored(whole.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("doc_id")), "equal-sets")
-    keys = (whole.join(equal, ["doc_id", "hash_a", "hash_b"], "left_semi")
-            .select("doc_id", F.explode("keys").alias("key")))
+    # Most keys occur once and link nothing: only repeated ones are kept with their documents.
+    firsts = likely_among(docs, "doc_id", equal.select("doc_id"))
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_keys(_key_table(firsts, words, percent)))
+    keys = (_key_table(firsts, words, percent, repeated).join(equal, ["doc_id", "hash_a", "hash_b"], "left_semi")
+            .select("doc_id", "key"))
     met = keys.withColumn("first", F.min("doc_id").over(Window.partitionBy("key")))
     members = stored(connected_components(met.where("doc_id <> first").select("doc_id", "first").distinct(),
                                           "doc_id", "first"), "members")

@@ -59,6 +59,33 @@ def likely_among(df: DataFrame, id_col: str, ids: DataFrame, bits: int = 1 << 24
     return df.where(among(bit(quoted(id_col))))
 
 
+def repeated_keys(keys: DataFrame, most_bits: int = 1 << 28) -> np.ndarray:
+    """A table of bits that holds every 64-bit ``key`` occurring twice or more, and few others.
+
+    Keys are counted by 48 of their bits.  The table grows with the repeated keys up to 32 MB; beyond
+    that it lets more single keys pass, and still every repeated one."""
+    cut = F.col("key").bitwiseAND(F.lit((1 << 48) - 1)).alias("key")
+    twice = stored(keys.select(cut).groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
+    return key_table(twice, most_bits)
+
+
+def key_table(keys: DataFrame, most_bits: int = 1 << 28) -> np.ndarray:
+    """A table of bits that holds every 64-bit ``key``, and few others."""
+    bits = min(most_bits, 1 << max(16, (keys.count() * 16).bit_length()))
+    bit = F.col("key").bitwiseAND(F.lit(bits - 1))
+    words = (keys.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("mask")).toArrow())
+    table = np.zeros(bits // 64, np.int64)
+    table[words["word"].to_numpy()] = words["mask"].to_numpy()
+    return table.view(np.uint64)
+
+
+def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which unsigned ``keys`` may be in a table of bits; all that are in it, and few others."""
+    bit = keys & np.uint64(len(table) * 64 - 1)
+    return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Map every vertex of an undirected edge list to the smallest vertex it reaches.
 
