@@ -3,8 +3,9 @@
 Comparing all suffixes of a corpus in one place can't scale, so strings are first brought
 together: every string of 50 bytes is filed under the smallest hash among its 20-byte pieces.  Equal
 strings have equal keys, and neighbours mostly share theirs, so a text falls into passages of
-about 16 strings with one key.  Passages whose key occurs once are done.  The others are
-sorted by suffixes, shard by shard, which finds equal strings and the first document with each.
+about 16 strings with one key.  Passages whose key occurs once are done, and equal passages need
+one comparison.  Different passages with one key are sorted by suffixes, shard by shard, which
+finds equal strings and the first document with each.
 """
 
 from __future__ import annotations
@@ -17,15 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.suffix_order import smallest_owners
-from martlet.llm.tables import read_table, stored
+from martlet.llm.tables import key_table, may_hold, read_table, repeated_keys, stored
 from martlet.llm.words import mixed, runs_of_texts, text_bytes
 
 LENGTH = 50
 BLOCK_BYTES = 1 << 22
-SHARD_KEYS = 1 << 14
+SHARD_PASSAGES = 1 << 15
 _PIECE = 20
 _MOST_STRINGS = 64
-_MOST_BITS = 1 << 28
 _BYTES = mixed(np.arange(256))
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -82,69 +82,49 @@ def _signature(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndar
     return mixed(np.add.reduceat(terms, total[:-1]) + size.astype(np.uint64)) if len(size) else np.empty(0, np.uint64)
 
 
-def _scan(docs: DataFrame, length: int, shared=None, with_text: bool = False) -> DataFrame:
-    """Keys of all passages, or the passages whose key may be ``shared``; with text, once per about 4 MB."""
+def _scan(docs: DataFrame, length: int, shared=None, wanted=None) -> DataFrame:
+    """Keys of all passages; or the passages whose key may be ``shared``; or the bytes of those of them
+    whose hash, combined with the document, may be ``wanted``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for run in runs_of_texts(batch.column(2)):
+                ids = [batch.column(i).slice(done, len(run)).to_numpy() for i in (0, 1)]
+                done += len(run)
                 data, edges = text_bytes(run)
                 text, begin, count, key = passages(data, edges, length)
                 if shared is None:
                     yield pa.RecordBatch.from_pydict({"key": key.view(np.int64)})
                     continue
-                bit = key & np.uint64(len(shared.value) * 64 - 1)
-                keep = (shared.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+                keep = may_hold(shared.value, key)
                 text, begin, count, key = text[keep], begin[keep], count[keep], key[keep]
-                ids = [batch.column(i).slice(done, len(run)).to_numpy() for i in (0, 1)]
-                done += len(run)
-                size = count + length - 1
-                mark = _signature(data, begin, size)
-                doc = ids[0][text]
-                if with_text:
-                    order = np.lexsort((doc, mark))
-                    new = np.ones(len(order), bool)
-                    new[1:] = mark[order][1:] != mark[order][:-1]
-                    at = np.flatnonzero(new)
-                    last = doc[order[np.append(at[1:], len(order)) - 1]] if len(at) else doc[:0]
-                    order = order[at]
-                    held = data.tobytes()
-                    yield pa.RecordBatch.from_pydict({
-                        "key": key[order].view(np.int64), "mark": mark[order].view(np.int64), "doc": doc[order],
-                        "last": last,
-                        "passage": pa.array([held[a:b] for a, b in zip(
-                            begin[order].tolist(), (begin + size)[order].tolist())], pa.binary())})
-                else:
-                    yield pa.RecordBatch.from_pydict({
-                        "key": key.view(np.int64), "mark": mark.view(np.int64), "doc": doc, "text_id": ids[1][text],
-                        "start": (begin - edges[text]), "strings": count})
-
-    columns = ("key long" if shared is None else "key long, mark long, doc long, last long, passage binary" if with_text
-               else "key long, mark long, doc long, text_id long, start long, strings long")
-    return docs.mapInArrow(scan, columns)
-
-
-def _shared_keys(docs: DataFrame, length: int) -> tuple[np.ndarray, int]:
-    """A table of bits with the keys that occur twice or more, and their number.
-
-    It takes 32 MB at most; in a very large corpus more unshared passages then pass it, never fewer shared ones."""
-    keys = stored(_scan(docs, length).groupBy("key").count().where("count > 1").select("key"), "shared-keys")
-    number = keys.count()
-    bits = min(_MOST_BITS, 1 << max(16, (number * 16).bit_length()))
-    bit = F.col("key").bitwiseAND(F.lit(bits - 1))
-    words = (keys.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("mask")).toArrow())
-    table = np.zeros(bits // 64, np.int64)
-    table[words["word"].to_numpy()] = words["mask"].to_numpy()
-    return table.view(np.uint64), number
-
-
-def _earlier(rows: DataFrame, length: int) -> DataFrame:
-    """Per distinct passage its first document, and the ranges of strings that an earlier one holds."""
+                mark = _signature(data, begin, count + length - 1)
+                columns = {"key": key.view(np.int64), "mark": mark.view(np.int64), "doc": ids[0][text],
+                           "text_id": ids[1][text], "a": begin - edges[text],
+                           "b": begin - edges[text] + count + length - 1}
+                if wanted is not None:
+                    keep = may_hold(wanted.value, mark ^ columns["doc"].view(np.uint64))
+                    held, begin, end = data.tobytes(), begin[keep], (begin + count + length - 1)[keep]
+                    columns = {n: c[keep] for n, c in columns.items() if n not in ("mark", "b")}
+                    columns["passage"] = pa.array([held[i:j] for i, j in zip(begin.tolist(), end.tolist())], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.mapInArrow(scan, "key long" if shared is None
+                           else "key long, mark long, doc long, text_id int, a long, b long" if wanted is None
+                           else "key long, doc long, text_id int, a long, passage binary")
+
+
+def _held_earlier(rows: DataFrame, length: int) -> DataFrame:
+    """Byte ranges of the passages whose strings a passage of an earlier document holds, found shard by shard."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = []
+        places = []
 
-        def blocks():
+        def block(held: list[pa.RecordBatch]) -> tuple[list[bytes], np.ndarray]:
+            table = pa.Table.from_batches(held)
+            places.append([table.column(i).to_numpy() for i in (1, 2, 3)])
+            return table.column(4).to_pylist(), places[-1][0]
+
+        def blocks() -> Iterator[tuple[list[bytes], np.ndarray]]:
             held, size = [], 0
             for batch in batches:
                 held.append(batch)
@@ -155,27 +135,19 @@ def _earlier(rows: DataFrame, length: int) -> DataFrame:
             if held:
                 yield block(held)
 
-        def block(held):
-            table = pa.Table.from_batches(held)
-            names.append(table.select([0, 1, 2, 3]))
-            return table.column(4).to_pylist(), table.column(2).to_numpy()
-
         for number, (count, owner) in enumerate(smallest_owners(blocks(), length)):
-            doc, last = names[number].column(2).to_numpy(), names[number].column(3).to_numpy()
+            doc, text_id, start = places[number]
             passage = np.repeat(np.arange(len(count)), count)
             found = np.concatenate([[False], owner < doc[passage], [False]])
-            begins = np.concatenate([[True], passage[1:] != passage[:-1], [True]])
-            first = np.flatnonzero(found[1:-1] & (~found[:-2] | begins[:-1]))
-            end = np.flatnonzero(found[1:-1] & (~found[2:] | begins[1:])) + 1
-            base = (np.cumsum(count) - count)[passage[first]]
-            edges = np.searchsorted(passage[first], np.arange(len(count) + 1)).astype(np.int32)
-            ranges = pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays(
-                [pa.array(first - base), pa.array(end - base)], ["a", "b"]))
-            out = pa.table({"key": names[number].column(0), "mark": names[number].column(1), "first": doc,
-                            "ranges": ranges}).filter(pa.array((last > doc) | (np.diff(edges) > 0)))
-            yield from out.combine_chunks().to_batches()
+            parted = np.concatenate([[True], passage[1:] != passage[:-1], [True]])
+            first = np.flatnonzero(found[1:-1] & (~found[:-2] | parted[:-1]))
+            last = np.flatnonzero(found[1:-1] & (~found[2:] | parted[1:]))
+            own = passage[first]
+            base = start[own] - (np.cumsum(count) - count)[own]
+            yield pa.RecordBatch.from_pydict({
+                "doc": doc[own], "text_id": text_id[own], "a": base + first, "b": base + last + length})
 
-    return rows.mapInArrow(sort, "key long, mark long, first long, ranges array<struct<a:long,b:long>>")
+    return rows.mapInArrow(sort, "doc long, text_id int, a long, b long")
 
 
 def _without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -208,21 +180,25 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < _PIECE + 8:
         raise ValueError(f"length must be at least {_PIECE + 8}")
-    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_id"), "text")
     whole = docs.where("doc_id is not null and text is not null")
-    table, number = _shared_keys(whole, length)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    shards = max(8, -(-number // SHARD_KEYS))
-    distinct = (_scan(whole, length, shared, with_text=True).repartition(shards, "key").groupBy("key", "mark")
-                .agg(F.min("doc").alias("doc"), F.max("last").alias("last"), F.first("passage").alias("passage")))
-    earlier = stored(_earlier(distinct.select("key", "mark", "doc", "last", "passage"), length), "earlier")
-    everything = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("strings").alias("b")))
-    covered = (_scan(whole, length, shared).join(earlier, ["key", "mark"])
-               .select("doc", "text_id", "start", F.explode(F.when(F.col("doc") > F.col("first"), everything)
-                                                           .otherwise(F.col("ranges"))).alias("r"))
-               .groupBy(F.col("doc").alias("doc_id"), "text_id")
-               .agg(F.collect_list(F.struct((F.col("start") + F.col("r.a")).alias("a"),
-                                            (F.col("start") + F.col("r.b") + length - 1).alias("b"))).alias("ranges")))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(repeated_keys(_scan(whole, length)))
+    found = _scan(whole, length, shared)
+    distinct = stored(found.groupBy("key", "mark").agg(F.min("doc").alias("first"), F.max("doc").alias("last")),
+                      "passages")
+    # Equal passages are told by their hash; suffixes are sorted where different ones share a key.
+    mixed_keys = (distinct.groupBy("key").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("last").alias("b"))
+                  .where("n > 1 and a < b").select("key"))
+    firsts = stored(distinct.join(mixed_keys, "key", "left_semi")
+                    .select(F.col("mark").bitwiseXOR(F.col("first")).alias("key")), "first-passages")
+    wanted = context.broadcast(key_table(firsts))
+    shards = max(8, -(-firsts.count() // SHARD_PASSAGES))
+    parts = _held_earlier(_scan(whole, length, shared, wanted).repartition(shards, "key"), length)
+    copies = (found.join(distinct.where("last > first").select("key", "mark", "first"), ["key", "mark"])
+              .where("doc > first").select("doc", "text_id", "a", "b"))
+    covered = (copies.union(parts).groupBy(F.col("doc").alias("doc_id"), "text_id")
+               .agg(F.collect_list(F.struct("a", "b")).alias("ranges")))
     without = F.arrow_udf(_without, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     return (docs.join(covered, ["doc_id", "text_id"], "left")
             .select("doc_id", without("text", "ranges").alias("left_over")).select("doc_id", "left_over.*"))
