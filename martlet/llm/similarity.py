@@ -29,6 +29,7 @@ CELL_SHINGLES = 1 << 16
 CELL_DOCUMENTS = 512
 _SEEDS = 4
 _LEAF = 256
+_OWN_SHARE = 2.5
 
 
 def size_classes(percent: int, largest: int) -> np.ndarray:
@@ -131,6 +132,42 @@ def _key_table(docs: DataFrame, words: int, percent: int, repeated=None) -> Data
         scan, "key long" if repeated is None else "doc_id long, hash_a long, hash_b long, key long")
 
 
+def _checked_shingles(docs: DataFrame, words: int, share: float) -> DataFrame:
+    """Each document's shingles whose hash lies in the lowest ``share`` of all hashes."""
+    highest = np.uint64(min(int(share * (1 << 64)), (1 << 64) - 1))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for run in runs_of_texts(batch.column(1)):
+                values, edges = _sets(run, words)
+                keep = values <= highest
+                owner = np.repeat(np.arange(len(run)), np.diff(edges))[keep]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column(0).slice(done, len(run)).take(pa.array(owner)),
+                    "shingle": values[keep].view(np.int64)})
+                done += len(run)
+
+    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, shingle long")
+
+
+def linkable_documents(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ids in ``docs`` that may link with a different set; no link is lost.
+
+    A linked set shares ``percent`` % of its shingles at least, so one with more shingles that occur
+    nowhere else is out.  Only a part of all hashes is looked at, which is enough for
+    texts of which two fifths are their own.  ``sets`` holds all sets of these ids with ``n_shingles``:
+    where an id has several, all but the smallest may be wholly its own.
+    """
+    share = _OWN_SHARE * (1 - percent / 100)
+    own = (_checked_shingles(docs, words, share).groupBy("shingle")
+           .agg(F.count("*").alias("times"), F.min("doc_id").alias("doc_id")).where("times = 1")
+           .groupBy("doc_id").agg(F.count("*").alias("own")))
+    size = sets.groupBy("doc_id").agg(F.sum("n_shingles").alias("all"), F.min("n_shingles").alias("least"))
+    return (size.join(own, "doc_id", "left")
+            .where(100 * F.coalesce("own", F.lit(0)) <= 100 * F.col("all") - percent * F.col("least")).select("doc_id"))
+
+
 def member_sets(members: DataFrame, words: int) -> DataFrame:
     """The shingle set of each row's ``text``, as 64-bit integers in ascending order.
 
@@ -272,8 +309,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     sets = stored(_set_table(docs, words), "sets")
     whole = sets.where("n_shingles > 0 and doc_id is not null")
     equal = stored(whole.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("doc_id")), "equal-sets")
+    ids = equal.select("doc_id").distinct()
+    linkable = stored(linkable_documents(likely_among(docs, "doc_id", ids), whole.join(ids, "doc_id", "left_semi"),
+                                         words, percent), "linkable")
     # Most keys occur once and link nothing: only repeated ones are kept with their documents.
-    firsts = likely_among(docs, "doc_id", equal.select("doc_id"))
+    firsts = likely_among(docs, "doc_id", linkable)
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_keys(_key_table(firsts, words, percent)))
     keys = (_key_table(firsts, words, percent, repeated).join(equal, ["doc_id", "hash_a", "hash_b"], "left_semi")
             .select("doc_id", "key"))
