@@ -155,15 +155,28 @@ def gmv_pareto_by_product(items: DataFrame, cutoff: float = 0.8) -> DataFrame:
         (_ratio(F.col("_cum") - F.col("gmv"), total) < F.lit(cutoff)).alias("in_head"))
 
 
+def between(date_col: str, first: dt.date, after: dt.date) -> Column:
+    """Dates from ``first`` to the day before ``after``: plain bounds, so that stored facts
+    skip row groups outside them."""
+    return (F.col(date_col) >= F.lit(first)) & (F.col(date_col) < F.lit(after))
+
+
+def in_month(date_col: str, month: str) -> Column:
+    """Dates of a yyyy-MM month; none for an empty one."""
+    if not month:
+        return F.lit(False)
+    first = dt.date.fromisoformat(f"{month}-01")
+    return between(date_col, first, (first + dt.timedelta(days=31)).replace(day=1))
+
+
 def contribution_delta(df: DataFrame, member: str, measure: str, date_col: str,
                        current: str, prior: str, n: int = 5) -> DataFrame:
     """Top ``n`` members driving (largest positive change) and dragging (most
     negative change) a money measure between two yyyy-MM months."""
-    ym = year_month(date_col)
-    rows = df.where(ym.isin(current, prior))
-    per = rows.groupBy(member).agg(
-        F.coalesce(F.sum(F.when(ym == current, F.col(measure))).cast(TOTAL), _zero()).alias("current"),
-        F.coalesce(F.sum(F.when(ym == prior, F.col(measure))).cast(TOTAL), _zero()).alias("prior"))
+    now, before = in_month(date_col, current), in_month(date_col, prior)
+    per = df.where(now | before).groupBy(member).agg(
+        F.coalesce(F.sum(F.when(now, F.col(measure))).cast(TOTAL), _zero()).alias("current"),
+        F.coalesce(F.sum(F.when(before, F.col(measure))).cast(TOTAL), _zero()).alias("prior"))
     per = per.withColumn("delta", (F.col("current") - F.col("prior")).cast(TOTAL))
     # Three uses below (total, drivers, draggers): materialise the per-member
     # aggregate once instead of rebuilding the fact for each.
@@ -308,13 +321,13 @@ def growth_size_matrix(items: DataFrame, year: int | None = None) -> DataFrame:
     if year is None:
         year = default_portfolio_year(items)
     if year is None:
-        year = 0
-    y = F.year("order_date")
-    rows = items.where(y.isin(year, year - 1))
-    per = rows.groupBy("product_category_en").agg(
-        F.coalesce(F.sum(F.when(y == year, F.col("item_gmv"))).cast(TOTAL), _zero()).alias("gmv"),
-        F.coalesce(F.sum(F.when(y == year - 1, F.col("item_gmv"))).cast(TOTAL), _zero())
-        .alias("prior_gmv"))
+        year = 1970  # no item has a date: any year gives no rows
+    start = dt.date(year, 1, 1)
+    now = between("order_date", start, dt.date(year + 1, 1, 1))
+    before = between("order_date", dt.date(year - 1, 1, 1), start)
+    per = items.where(now | before).groupBy("product_category_en").agg(
+        F.coalesce(F.sum(F.when(now, F.col("item_gmv"))).cast(TOTAL), _zero()).alias("gmv"),
+        F.coalesce(F.sum(F.when(before, F.col("item_gmv"))).cast(TOTAL), _zero()).alias("prior_gmv"))
     total = Window.partitionBy()  # categories: bounded
     return per.select(
         "product_category_en", F.lit(year).cast("int").alias("year"), "gmv", "prior_gmv",

@@ -17,6 +17,7 @@ from martlet.operators import metrics as K
 from martlet.operators import quality as Q
 from martlet.operators import rfm as R
 from martlet.schemas import GRAIN_KEYS, PROFILE_KEYS
+from martlet.session import checkpoint_dir
 from martlet.sources.raw import load_all_raw, load_tables
 
 ORDER_INPUTS = ("raw_orders", "raw_order_payments", "raw_order_items", "raw_customers")
@@ -346,7 +347,10 @@ def segment_top_categories(spark: SparkSession, root: str, n: int = 3) -> DataFr
 
 
 def segment_top_states(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
-    orders = order_fact(spark, root)
+    checkpoint_dir(spark)
+    # Both the scores and the totals need these columns: the fact is built once.
+    orders = order_fact(spark, root).select("customer_unique_id", "order_purchase_date", "revenue_order",
+                                            "customer_state").checkpoint(eager=True)
     rfm = R.rfm_scores(orders)
     return R.segment_top(rfm, orders, "customer_state", "revenue_order", "revenue", "orders",
                          n, zero_if_none=True)

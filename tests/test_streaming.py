@@ -4,13 +4,11 @@ import os
 from decimal import Decimal as D
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from martlet.plans import reports
 from martlet.schemas import RAW_SCHEMAS
-from martlet.streaming.incremental import (OrderFactMaintainer, RepeatedOrderError,
-                                           maintain_payment_totals)
+from martlet.streaming.incremental import OrderFactMaintainer, maintain_payment_totals
 from tests import edge_data
 
 
@@ -61,14 +59,20 @@ def test_fact_follows_late_and_out_of_order_input(spark, scratch):
     assert {r["order_id"]: r for r in restarted.fact().collect()}["o2"]["is_new_customer"] == 1
 
 
-def test_repeated_order_is_rejected(spark, scratch):
+def test_repeated_orders_are_rejected_and_later_ones_arrive(spark, scratch):
     base = os.path.join(scratch, "in")
     sources = {"raw_orders": os.path.join(base, "raw_orders")}
     rows = edge_data.raw_rows()["raw_orders"]
-    _drop(spark, sources["raw_orders"], "raw_orders", rows, 0)
-    _drop(spark, sources["raw_orders"], "raw_orders", rows[:1], 1)
-    with pytest.raises(RepeatedOrderError):
-        OrderFactMaintainer(spark, sources, os.path.join(scratch, "state")).run()
+    changed = (rows[0][0], "another customer", *rows[0][2:])
+    _drop(spark, sources["raw_orders"], "raw_orders", rows[:2], 0)
+    _drop(spark, sources["raw_orders"], "raw_orders", [changed], 1)
+    m = OrderFactMaintainer(spark, sources, os.path.join(scratch, "state"))
+    m.run()
+    _drop(spark, sources["raw_orders"], "raw_orders", [rows[1], *rows[2:]], 2)
+    m.run()
+    fact = {r["order_id"]: r["customer_id"] for r in m.fact().collect()}
+    assert fact == {r[0]: r[1] for r in rows} and m.fact().count() == len(rows)
+    assert sorted(r["customer_id"] for r in m.rejected_orders().collect()) == sorted(["another customer", rows[1][1]])
 
 
 def test_payment_totals_resume_without_double_counting(spark, scratch):
