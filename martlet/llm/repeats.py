@@ -23,6 +23,7 @@ from martlet.llm.words import mixed, runs_of_texts, text_bytes
 
 LENGTH = 50
 BLOCK_BYTES = 1 << 22
+SCAN_BYTES = 1 << 19
 SHARD_PASSAGES = 1 << 15
 _PIECE = 20
 _MOST_STRINGS = 64
@@ -88,7 +89,7 @@ def _scan(docs: DataFrame, length: int, shared=None, wanted=None) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for run in runs_of_texts(batch.column(2)):
+            for run in runs_of_texts(batch.column(2), SCAN_BYTES):
                 ids = [batch.column(i).slice(done, len(run)).to_numpy() for i in (0, 1)]
                 done += len(run)
                 data, edges = text_bytes(run)
