@@ -14,7 +14,8 @@ from martlet.llm.similarity import family_links, member_sets
 from martlet.llm.tables import connected_components, fresh_name, likely_among, quoted, read_table, stored
 from martlet.llm.words import SPACES, mixed, runs_of_texts, shingles, split_words
 
-PARAGRAPH = ("doc_id long, paragraph int, start int, end int, n_words int, "
+SHORT_LINE = 20
+PARAGRAPH = ("doc_id long, text_id long, paragraph int, lines int, block int, start int, end int, n_words int, "
              "hash_a long, hash_b long, bands array<long>")
 
 
@@ -26,62 +27,103 @@ def tuned_bands(similarity: float, recall: float = 0.995, most: int = 72) -> tup
     return max((f for f in fits if f[0] * f[1] <= most), key=lambda f: f[1])
 
 
-def _paragraph_table(docs: DataFrame, words: int, least: int, bands: int, rows: int) -> DataFrame:
+def _blocks(count: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of every run of neighbouring short lines, given each line's words and text."""
+    short = (count > 0) & (count < SHORT_LINE)
+    goes_on = short[1:] & short[:-1] & (text[1:] == text[:-1])
+    first = np.flatnonzero(short & ~np.concatenate([[False], goes_on]))
+    last = np.flatnonzero(short & ~np.concatenate([goes_on, [False]]))
+    return first[last > first], last[last > first]
+
+
+def _paragraph_table(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
+    """Every line with words, and every block of short lines; ``block`` is the first line of a line's block."""
     seeds = mixed(np.arange(bands * rows)) | np.uint64(1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, done = batch.column(0), 0
-            for run in runs_of_texts(batch.column(1)):
+            done = 0
+            for run in runs_of_texts(batch.column(2)):
+                ids = [batch.column(i).slice(done, len(run)) for i in (0, 1)]
+                done += len(run)
                 lines, place = [], []
                 for i, text in enumerate(run.to_pylist()):
                     at = 0
                     for number, line in enumerate(text.split("\n") if text else ()):
-                        # A paragraph has fewer words than characters, so short ones needn't be split.
-                        if len(line) >= 2 * least - 1:
-                            lines.append(line)
-                            place.append((done + i, number, at, at + len(line)))
+                        lines.append(line)
+                        place.append((i, number, at, at + len(line)))
                         at += len(line) + 1
-                done += len(run)
                 if not lines:
                     continue
-                split = split_words(pa.array(lines, pa.string()), SPACES)
-                count = np.diff(split.edges)
-                value, line = shingles(split, words)
-                long = count >= least
-                value, line = value[long[line]], line[long[line]]
-                kept = np.flatnonzero(long)
-                if not len(kept):
+                split, place = split_words(pa.array(lines, pa.string()), SPACES), np.array(place)
+                first, last = _blocks(np.diff(split.edges), place[:, 0])
+                block = np.full(len(lines), -1)
+                for a, b in zip(first.tolist(), last.tolist()):
+                    block[a: b + 1] = place[a, 1]
+                single = np.flatnonzero(np.diff(split.edges))
+                if not len(single):
                     continue
-                first = np.searchsorted(line, kept)
-                low = np.stack([np.minimum.reduceat(value * s, first) for s in seeds])
-                keys = np.zeros((bands, len(kept)), np.uint64)
-                for r in range(rows):
-                    keys = mixed(keys ^ low[r::rows])
-                keys = mixed(keys + np.arange(bands, dtype=np.uint64)[:, None])
+                block = np.concatenate([block[single], np.full(len(first), -1)])
+                first, last = np.concatenate([single, first]), np.concatenate([single, last])
+                count = split.edges[last + 1] - split.edges[first]
+                begin = np.cumsum(count) - count
+                order = np.arange(count.sum()) - np.repeat(begin, count)
+                word = split.hashes[np.repeat(split.edges[first], count) + order]
                 # Equal paragraphs have equal sequences of words.
-                order = np.concatenate([np.arange(n) for n in count[kept]]).astype(np.uint64)
-                word = split.hashes[np.repeat(long, count)]
-                begin = np.cumsum(count[kept]) - count[kept]
-                a, b = (np.add.reduceat(mixed(word ^ mixed(order + np.uint64(s))), begin) for s in (1, 1 << 40))
-                where = np.array(place)[kept]
+                a, b = (np.add.reduceat(mixed(word ^ mixed(order + s)), begin) for s in (1, 1 << 40))
+                value, owner = shingles(split._replace(hashes=word, edges=np.append(begin, len(word))), words)
+                long = count >= words
+                value, owner = value[long[owner]], owner[long[owner]]
+                keys = np.zeros((bands, long.sum()), np.uint64)
+                if long.any():
+                    low = np.searchsorted(owner, np.flatnonzero(long))
+                    for r in range(rows):
+                        keys = mixed(keys ^ np.stack([np.minimum.reduceat(value * s, low) for s in seeds[r::rows]]))
+                keys = mixed(keys + np.arange(bands, dtype=np.uint64)[:, None])
+                text = pa.array(place[first, 0])
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": ids.take(pa.array(where[:, 0])), "paragraph": pa.array(where[:, 1], pa.int32()),
-                    "start": pa.array(where[:, 2], pa.int32()), "end": pa.array(where[:, 3], pa.int32()),
-                    "n_words": pa.array(count[kept], pa.int32()), "hash_a": a.view(np.int64), "hash_b": b.view(np.int64),
-                    "bands": pa.array(list(keys.T.view(np.int64)), pa.list_(pa.int64()))})
+                    "doc_id": ids[0].take(text), "text_id": ids[1].take(text),
+                    "paragraph": pa.array(place[first, 1], pa.int32()), "lines": pa.array(last - first + 1, pa.int32()),
+                    "block": pa.array(block, pa.int32(), mask=block < 0),
+                    "start": pa.array(place[first, 2], pa.int32()), "end": pa.array(place[last, 3], pa.int32()),
+                    "n_words": pa.array(count, pa.int32()), "hash_a": a.view(np.int64), "hash_b": b.view(np.int64),
+                    "bands": pa.ListArray.from_arrays(np.append(0, np.cumsum(long * bands)).astype(np.int32),
+                                                      keys.T.ravel().view(np.int64))})
+
+    return docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(scan, PARAGRAPH)
 
-    return docs.select("doc_id", "text").mapInArrow(scan, PARAGRAPH)
+
+def _equal(held: DataFrame) -> DataFrame:
+    """Paragraphs with the same words reduced to the first one."""
+    return (held.groupBy("hash_a", "hash_b")
+            .agg(F.min(F.struct("doc_id", "paragraph", "vertex")).alias("first"), F.max("doc_id").alias("last_doc"))
+            .select("hash_a", "hash_b", "first.*", "last_doc"))
+
+
+def _judged(held: DataFrame, linked: DataFrame) -> DataFrame:
+    """The paragraphs of clusters that span documents, with the one that stays."""
+    named = stored(_equal(held).join(linked, ["hash_a", "hash_b"], "left")
+                   .withColumn("component", F.coalesce("component", "vertex")), "named-paragraphs")
+    clusters = stored(named.groupBy("component").agg(
+        F.min(F.struct("doc_id", "paragraph", "vertex")).alias("kept"), F.max("last_doc").alias("last_doc"))
+        .where("kept.doc_id <> last_doc"), "clusters")
+    kept = stored(named.select("hash_a", "hash_b", "component").join(clusters, "component")
+                  .select("hash_a", "hash_b", "kept"), "kept-paragraphs")
+    return held.join(kept, ["hash_a", "hash_b"]).select(
+        "doc_id", "text_id", "paragraph", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"),
+        F.col("kept.paragraph").alias("kept_paragraph"), (F.col("vertex") != F.col("kept.vertex")).alias("removed"))
 
 
-def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, least: int = 20) -> DataFrame:
+def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Paragraphs that several documents hold, alike or nearly so.
 
-    ``docs`` needs ``doc_id`` and ``text``.  Paragraphs are lines of at least ``least`` words, A-Z in lower
-    case; shorter ones have too few runs of ``words`` words to compare and stay.  Paragraphs link when
-    they share ``percent`` % of their runs; links form clusters.  One row per paragraph of a cluster
-    that spans documents: its place in code points, the paragraph that stays (``kept_doc_id``,
-    ``kept_paragraph``, the first of the smallest doc_id) and ``removed``, false for that one only.
+    ``docs`` needs ``doc_id`` and ``text``.  Paragraphs are lines with words, A-Z in lower case, and blocks:
+    runs of neighbouring lines of fewer than 20 words.  Paragraphs link when they have the same words, or
+    ``words`` words or more and share ``percent`` % of their runs of that many; links form clusters.  One
+    row per paragraph of a cluster that spans documents: its place in code points, the paragraph that
+    stays (``kept_doc_id``, ``kept_paragraph``, the first of the smallest doc_id) and ``removed``, false
+    for that one only.  ``paragraph`` is the number of its first line.  Blocks are judged first; the
+    lines of a removed block take no further part, so no line goes for a copy that goes too.
     Rows without an id take no part.
 
     Equal paragraphs are reduced to one before banding.  Bands only propose pairs, missing
@@ -89,29 +131,48 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, leas
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     bands, rows = tuned_bands(percent / 100)
-    held = stored(_paragraph_table(docs, words, least, bands, rows)
+    held = stored(_paragraph_table(docs, words, bands, rows)
                   .withColumn("vertex", F.monotonically_increasing_id()), "paragraphs")
-    place = F.struct("doc_id", "paragraph", "vertex")
-    equal = stored(held.groupBy("hash_a", "hash_b").agg(F.min(place).alias("first"), F.max("doc_id").alias("last_doc"))
-                   .select("hash_a", "hash_b", "first.*", "last_doc"), "equal-paragraphs")
+    equal = stored(_equal(held), "equal-paragraphs")
     keys = (held.join(equal.select("vertex"), "vertex", "left_semi").select("vertex", F.explode("bands").alias("key")))
     met = keys.withColumn("first", F.min("vertex").over(Window.partitionBy("key"))).where("vertex <> first")
     members = connected_components(met.select("vertex", "first").distinct(), "vertex", "first")
-    places = stored(members.join(held.select("vertex", "doc_id", "start", "end"), "vertex"), "member-places")
-    texts = (places.join(likely_among(docs, "doc_id", places.select("doc_id")), "doc_id")
+    places = stored(members.join(held.select("vertex", "doc_id", "text_id", "start", "end"), "vertex"), "member-places")
+    texts = (places.join(likely_among(docs, "doc_id", places.select("doc_id"))
+                         .withColumn("text_id", F.xxhash64("text")), ["doc_id", "text_id"])
              .select("component", "vertex", F.expr("substring(text, start + 1, end - start)").alias("text")))
     families = stored(member_sets(texts, words).dropDuplicates(["doc"]), "paragraph-sets")
     groups = connected_components(family_links(families, percent))
-    named = stored(equal.join(groups, "vertex", "left")
-                   .withColumn("component", F.coalesce("component", "vertex")), "named-paragraphs")
-    clusters = stored(named.groupBy("component").agg(
-        F.min(F.struct("doc_id", "paragraph", "vertex")).alias("kept"), F.max("last_doc").alias("last_doc"))
-        .where("kept.doc_id <> last_doc"), "clusters")
-    kept = stored(named.select("hash_a", "hash_b", "component").join(clusters, "component")
-                  .select("hash_a", "hash_b", "kept"), "kept-paragraphs")
-    return held.join(kept, ["hash_a", "hash_b"]).select(
-        "doc_id", "paragraph", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"),
-        F.col("kept.paragraph").alias("kept_paragraph"), (F.col("vertex") != F.col("kept.vertex")).alias("removed"))
+    linked = stored(equal.join(groups, "vertex").select("hash_a", "hash_b", "component"), "linked-paragraphs")
+    blocks = stored(_judged(held.where("lines > 1"), linked), "repeated-blocks")
+    gone = blocks.where("removed").select("doc_id", "text_id", F.col("paragraph").alias("block"))
+    lines = held.where("lines = 1").join(gone, ["doc_id", "text_id", "block"], "left_anti")
+    return blocks.union(_judged(lines, linked)).drop("text_id")
+
+
+def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    """The texts without their ranges; a line that goes whole takes its line break along."""
+    out = []
+    for text, own in zip(texts.to_pylist(), ranges.to_pylist()):
+        if text is not None and own:
+            lines, at = [], 0
+            own = sorted((r["start"], r["end"]) for r in own)
+            for line in text.split("\n"):
+                end, kept, done, whole = at + len(line), [], at, False
+                while own and own[0][1] < at:
+                    own.pop(0)
+                for a, b in own:
+                    if a > end:
+                        break
+                    whole |= a <= at and b >= end
+                    kept.append(text[done:max(a, done)])
+                    done = max(done, min(b, end))
+                if not whole:
+                    lines.append("".join(kept) + text[done:end])
+                at = end + 1
+            text = "\n".join(lines)
+        out.append(text)
+    return pa.array(out, pa.string())
 
 
 def without_repeats(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -120,11 +181,10 @@ def without_repeats(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Needs distinct ids.  A paragraph goes with the line break after it."""
     found = repeated_paragraphs(docs, words, percent).where("removed")
     name = fresh_name(docs, "gone")
-    gone = found.groupBy("doc_id").agg(F.collect_set("paragraph").alias(name)).withColumnRenamed("doc_id", name + "_id")
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(name, i))
+    gone = (found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
+            .withColumnRenamed("doc_id", name + "_id"))
     return (docs.join(gone, quoted("doc_id") == F.col(name + "_id"), "left")
-            .withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
-            .drop(name, name + "_id"))
+            .withColumn("text", F.arrow_udf(_cut, "string")("text", name)).drop(name, name + "_id"))
 
 
 def repeated_corpus_paragraphs(spark: SparkSession, root: str) -> DataFrame:

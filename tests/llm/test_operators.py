@@ -125,6 +125,24 @@ def test_repeated_paragraphs_across_documents(spark):
     assert rows == {(0, 1, 0, False), (1, 0, 0, True)}
 
 
+def test_short_lines_and_blocks_of_them(spark):
+    rng = random.Random(6)
+    own = [prose(rng, 30) for _ in range(6)]
+    footer, line = "All rights reserved.", prose(rng, 12)
+    block = [prose(rng, 15) for _ in range(5)]
+    near = [*block[:2], " ".join([*block[2].split()[:7], "other", *block[2].split()[8:]]), *block[3:]]
+    texts = [f"{own[0]}\n{footer}\n{own[1]}\n{line}", f"{line} more\n{own[2]}\n{footer.upper()}",
+             "\n".join([own[3], *block]), "\n".join([own[4], *near, own[5]]), f"{near[2]}\n\n{own[5][:40]}"]
+    docs = table(spark, texts)
+    rows = {(r["doc_id"], r["paragraph"], r["n_words"], r["kept_doc_id"], r["kept_paragraph"], r["removed"])
+            for r in paragraphs.repeated_paragraphs(docs).collect()}
+    # The block of document 3 goes whole, so its changed line stays in document 4.
+    assert rows == {(0, 1, 3, 0, 1, False), (1, 2, 3, 0, 1, True), (0, 3, 12, 0, 3, False), (1, 0, 13, 0, 3, True),
+                    (2, 1, 75, 2, 1, False), (3, 1, 75, 2, 1, True)}
+    left = [r["text"] for r in paragraphs.without_repeats(docs).orderBy("doc_id").collect()]
+    assert left == [texts[0], own[2], texts[2], f"{own[4]}\n{own[5]}", texts[4]]
+
+
 def test_contamination(spark):
     rng = random.Random(5)
     item, short = prose(rng, 30), "only four Words here"
