@@ -1,4 +1,6 @@
-"""Repeated paragraphs: MinHash bands find likely pairs, exact Jaccard similarity decides."""
+"""Repeated paragraphs: MinHash bands find likely pairs, exact Jaccard similarity decides.
+
+Long passages that documents share inside different paragraphs are found exactly, word for word."""
 
 from __future__ import annotations
 
@@ -10,13 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martlet.llm.repeats import _least
 from martlet.llm.similarity import family_links, member_sets
 from martlet.llm.tables import connected_components, fresh_name, likely_among, quoted, read_table, stored
 from martlet.llm.words import SPACES, mixed, runs_of_texts, shingles, split_words
 
 SHORT_LINE = 20
+PASSAGE = 50
+_PIECE = 5
 PARAGRAPH = ("doc_id long, text_id long, paragraph int, lines int, block int, start int, end int, n_words int, "
-             "hash_a long, hash_b long, bands array<long>")
+             "hash_a long, hash_b long, bands array<long>, passages array<long>")
+WINDOW = ("doc_id long, text_id long, at int, paragraph int, start int, end int, hash_a long, hash_b long")
 
 
 def tuned_bands(similarity: float, recall: float = 0.995, most: int = 72) -> tuple[int, int]:
@@ -36,8 +42,25 @@ def _blocks(count: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first[last > first], last[last > first]
 
 
+def _run_hashes(word: np.ndarray, size: int, factor: int) -> np.ndarray:
+    """A hash of the ``size`` words from every place on."""
+    n = max(len(word) - size + 1, 0)
+    total = np.zeros(n, np.uint64)
+    for i in range(size):
+        total = total * np.uint64(factor) + word[i: i + n]
+    return mixed(total)
+
+
+def _passage_keys(word: np.ndarray) -> np.ndarray:
+    """The smallest hash among the pieces of every passage; equal passages have equal keys."""
+    if len(word) < PASSAGE:
+        return np.empty(0, np.uint64)
+    return _least(_run_hashes(word, _PIECE, 0x9E3779B97F4A7C15), PASSAGE - _PIECE + 1)
+
+
 def _paragraph_table(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """Every line with words, and every block of short lines; ``block`` is the first line of a line's block."""
+    """Every line with words, and every block of short lines; ``block`` is the first line of a line's block,
+    ``passages`` holds the keys of the passages that begin in a line."""
     seeds = mixed(np.arange(bands * rows)) | np.uint64(1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,6 +86,11 @@ def _paragraph_table(docs: DataFrame, words: int, bands: int, rows: int) -> Data
                 single = np.flatnonzero(np.diff(split.edges))
                 if not len(single):
                     continue
+                key = _passage_keys(split.hashes)
+                line = np.repeat(np.arange(len(lines)), np.diff(split.edges))
+                new = place[line[:len(key)], 0] == place[line[len(line) - len(key):], 0]
+                new[1:] &= (key[1:] != key[:-1]) | (line[1:len(key)] != line[:len(key)][:-1])
+                begun = np.append(np.bincount(line[:len(key)][new], minlength=len(lines))[single], np.zeros(len(first), int))
                 block = np.concatenate([block[single], np.full(len(first), -1)])
                 first, last = np.concatenate([single, first]), np.concatenate([single, last])
                 count = split.edges[last + 1] - split.edges[first]
@@ -88,7 +116,9 @@ def _paragraph_table(docs: DataFrame, words: int, bands: int, rows: int) -> Data
                     "start": pa.array(place[first, 2], pa.int32()), "end": pa.array(place[last, 3], pa.int32()),
                     "n_words": pa.array(count, pa.int32()), "hash_a": a.view(np.int64), "hash_b": b.view(np.int64),
                     "bands": pa.ListArray.from_arrays(np.append(0, np.cumsum(long * bands)).astype(np.int32),
-                                                      keys.T.ravel().view(np.int64))})
+                                                      keys.T.ravel().view(np.int64)),
+                    "passages": pa.ListArray.from_arrays(np.append(0, np.cumsum(begun)).astype(np.int32),
+                                                         key[new].view(np.int64))})
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(scan, PARAGRAPH)
 
@@ -114,6 +144,64 @@ def _judged(held: DataFrame, linked: DataFrame) -> DataFrame:
         F.col("kept.paragraph").alias("kept_paragraph"), (F.col("vertex") != F.col("kept.vertex")).alias("removed"))
 
 
+def _windows(texts: DataFrame) -> DataFrame:
+    """Every passage of ``text`` whose key is among ``keys`` and which no range of ``gone`` touches."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                doc_id, text_id, text, keys, gone = (c[i] for c in batch.columns)
+                split = split_words(pa.array([text.as_py()], pa.string()), SPACES)
+                key = _passage_keys(split.hashes)
+                char = np.append(0, np.cumsum(split.data & 0xC0 != 0x80))
+                start, end = char[split.starts], char[split.ends]
+                cut = np.zeros(len(start) + 1, int)
+                for r in gone.as_py() or ():
+                    a, b = np.searchsorted(start, [r["start"], r["end"]])
+                    cut[a + 1: b + 1] = 1
+                cut = np.cumsum(cut)
+                at = np.flatnonzero(np.isin(key, np.array(keys.as_py(), np.int64).view(np.uint64))
+                                    & (cut[len(cut) - len(key):] == cut[:len(key)]))
+                a, b = (_run_hashes(split.hashes, PASSAGE, f)[at] for f in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9))
+                paragraph = np.cumsum(split.data == 10)[split.starts[at]]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array([doc_id.as_py()] * len(at), pa.int64()),
+                    "text_id": pa.array([text_id.as_py()] * len(at), pa.int64()), "at": pa.array(at, pa.int32()),
+                    "paragraph": pa.array(paragraph, pa.int32()), "start": pa.array(start[at], pa.int32()),
+                    "end": pa.array(end[at + PASSAGE - 1], pa.int32()),
+                    "hash_a": a.view(np.int64), "hash_b": b.view(np.int64)})
+
+    return texts.select("doc_id", "text_id", "text", "keys", "gone").mapInArrow(scan, WINDOW)
+
+
+def _repeated_passages(docs: DataFrame, lines: DataFrame, found: DataFrame) -> DataFrame:
+    """Passages that several documents hold in what is left of them without the removed paragraphs of ``found``.
+
+    Passages may begin and end anywhere and span lines.  Only documents that share a key are read again."""
+    own = ["doc_id", "text_id"]
+    removed = found.where("removed")
+    keys = stored(lines.join(removed.select(*own, "paragraph"), [*own, "paragraph"], "left_anti")
+                  .select(*own, F.explode("passages").alias("key")).distinct(), "passage-keys")
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
+    wanted = stored(keys.join(shared, "key").groupBy(*own).agg(F.collect_list("key").alias("keys")), "shared-keys")
+    gone = removed.groupBy(*own).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
+    texts = (likely_among(docs, "doc_id", wanted.select("doc_id")).withColumn("text_id", F.xxhash64("text"))
+             .join(wanted.join(gone, own, "left"), own))
+    windows = stored(_windows(texts), "passages")
+    first = (windows.groupBy("hash_a", "hash_b")
+             .agg(F.min(F.struct("doc_id", "at", "paragraph")).alias("kept"), F.max("doc_id").alias("last_doc"))
+             .where("kept.doc_id < last_doc"))
+    hits = (windows.join(first, ["hash_a", "hash_b"])
+            .select(*own, "at", "paragraph", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
+                    F.col("kept.paragraph").alias("kept_paragraph")))
+    # Passages that follow each other word by word make one longer passage.
+    order = Window.partitionBy(*own, "kept_doc_id").orderBy("at")
+    return (hits.withColumn("run", F.col("at") - F.dense_rank().over(order)).groupBy(*own, "kept_doc_id", "run")
+            .agg(F.min("paragraph").alias("paragraph"), F.min("start").alias("start"), F.max("end").alias("end"),
+                 (F.max("at") - F.min("at") + PASSAGE).alias("n_words"),
+                 F.min_by("kept_paragraph", "at").alias("kept_paragraph"))
+            .withColumn("removed", F.col("doc_id") != F.col("kept_doc_id")).select(found.columns))
+
+
 def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Paragraphs that several documents hold, alike or nearly so.
 
@@ -126,6 +214,9 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     lines of a removed block take no further part, so no line goes for a copy that goes too.
     Rows without an id take no part.
 
+    In what is left, passages of 50 words or more that several documents hold word for word are found too,
+    wherever they begin and end; each is a row of its own.  They stay in the document with the smallest id.
+
     Equal paragraphs are reduced to one before banding.  Bands only propose pairs, missing
     one in 200 at the limit; every family of paragraphs they connect is then joined exactly.
     """
@@ -147,7 +238,8 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     blocks = stored(_judged(held.where("lines > 1"), linked), "repeated-blocks")
     gone = blocks.where("removed").select("doc_id", "text_id", F.col("paragraph").alias("block"))
     lines = held.where("lines = 1").join(gone, ["doc_id", "text_id", "block"], "left_anti")
-    return blocks.union(_judged(lines, linked)).drop("text_id")
+    found = stored(blocks.union(_judged(lines, linked)), "repeated-paragraphs")
+    return found.union(_repeated_passages(docs, lines, found)).drop("text_id")
 
 
 def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -155,8 +247,12 @@ def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     out = []
     for text, own in zip(texts.to_pylist(), ranges.to_pylist()):
         if text is not None and own:
-            lines, at = [], 0
-            own = sorted((r["start"], r["end"]) for r in own)
+            lines, at, merged = [], 0, []
+            for a, b in sorted((r["start"], r["end"]) for r in own):
+                if merged and a <= merged[-1][1]:
+                    a, b = merged[-1][0], max(b, merged.pop()[1])
+                merged.append((a, b))
+            own = merged
             for line in text.split("\n"):
                 end, kept, done, whole = at + len(line), [], at, False
                 while own and own[0][1] < at:
@@ -176,7 +272,7 @@ def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
 
 
 def without_repeats(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Cut repeated paragraphs from the texts but for the one that stays; other columns are unchanged.
+    """Cut repeated paragraphs and passages from the texts but for the one that stays; other columns are unchanged.
 
     Needs distinct ids.  A paragraph goes with the line break after it."""
     found = repeated_paragraphs(docs, words, percent).where("removed")

@@ -143,6 +143,18 @@ def test_short_lines_and_blocks_of_them(spark):
     assert left == [texts[0], own[2], texts[2], f"{own[4]}\n{own[5]}", texts[4]]
 
 
+def test_passages_inside_different_lines(spark):
+    rng = random.Random(7)
+    own = [prose(rng, 90) for _ in range(6)]
+    shared, brief = prose(rng, 60).split(), prose(rng, 49)
+    texts = [f"é {own[0]} {' '.join(shared)} {own[1]} {brief}",
+             f"x\n{own[2]} {' '.join(shared[:25])}\n{' '.join(shared[25:])} {own[3]}", f"{own[4]} {brief} {own[5]}"]
+    docs = table(spark, texts)
+    rows = {(r["doc_id"], r["paragraph"], texts[r["doc_id"]][r["start"]:r["end"]].replace("\n", " "), r["n_words"],
+             r["kept_doc_id"], r["kept_paragraph"], r["removed"]) for r in paragraphs.repeated_paragraphs(docs).collect()}
+    assert rows == {(0, 0, " ".join(shared), 60, 0, 0, False), (1, 1, " ".join(shared), 60, 0, 0, True)}
+
+
 def test_contamination(spark):
     rng = random.Random(5)
     item, short = prose(rng, 30), "only four Words here"
