@@ -13,13 +13,16 @@ import pyarrow.compute as pc
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 NON_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
+# Hashing takes about 30 bytes of memory for each of text; runs of this size keep that low.
+SHORT_RUN = 1 << 19
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
 class Words(NamedTuple):
     """Words of several texts: where text i's words begin (``edges[i]``), and each
-    word's hash and place in ``data``, the texts' bytes with A-Z in lower case."""
+    word's hash and place in ``data``, the texts' bytes."""
 
     hashes: np.ndarray
     starts: np.ndarray
@@ -55,10 +58,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, separators: bytes) -> Words:
-    """Lower-case A-Z and cut at ``separators``."""
+def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words:
+    """Lower-case A-Z, unless told not to, and cut at ``separators``."""
     data, text_edges = text_bytes(texts)
-    data = _LOWER[data]
+    if lower:
+        data = _LOWER[data]
     inside = np.ones(256, bool)
     inside[np.frombuffer(separators, np.uint8)] = False
     word = inside[data]
