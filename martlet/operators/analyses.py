@@ -214,6 +214,32 @@ def new_vs_returning(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), _sum_money("revenue_order", "revenue")))
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """How many of each month's first-time buyers buy again in every later month, and for how much.
+
+    Orders without a person or a date are left out.  Every cohort has a row for each month up to the last one
+    with an order, also where nobody bought.  Orders first shrink to one row per person and month; the
+    fact is read once."""
+    known = orders.where(F.col("customer_unique_id").isNotNull() & F.col("order_purchase_date").isNotNull())
+    monthly = (known.groupBy("customer_unique_id", F.trunc("order_purchase_date", "month").alias("month"))
+               .agg(F.sum("revenue_order").cast(TOTAL).alias("revenue")))
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))  # at most one row per month
+    per = (monthly.withColumn("cohort", first).groupBy("cohort", "month")
+           .agg(F.count(F.lit(1)).alias("buyers"), F.sum("revenue").cast(TOTAL).alias("revenue")))
+    cohorts = per.groupBy("cohort").agg(
+        F.max("month").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("buyers", "revenue")))).alias("found"))
+    last = F.max("last").over(Window.partitionBy())  # one row per cohort
+    grid = cohorts.withColumn("last", last).select(
+        "cohort", F.col("found")[F.col("cohort")]["buyers"].alias("cohort_size"), "found",
+        F.posexplode(F.sequence("cohort", "last", F.expr("interval 1 month"))).alias("months_since", "month"))
+    buyers = F.coalesce(F.col("found")[F.col("month")]["buyers"], F.lit(0)).cast("bigint")
+    return grid.select(
+        "cohort", "months_since", F.col("cohort_size").cast("bigint"), buyers.alias("buyers"),
+        _ratio(buyers, F.col("cohort_size")).alias("retention"),
+        F.coalesce(F.col("found")[F.col("month")]["revenue"], _zero()).alias("revenue"))
+
+
 def cancel_rate_alerts(orders: DataFrame, threshold: float = 0.01) -> DataFrame:
     per = orders.groupBy(year_month("order_purchase_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("orders"),

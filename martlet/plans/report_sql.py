@@ -513,7 +513,46 @@ CONTRIBUTION_DELTA_BY_SELLER_SQL = f"""{_I},
 """ + _DELTA.format(d="order_date", t="fact_order_items", member="seller_id", x="item_gmv")
 
 # Every report above, by the name of its job in martlet.plans.reports.
+COHORT_RETENTION_SQL = f"""{_F},
+f AS (SELECT customer_unique_id AS person, date_trunc('month', order_purchase_date) AS month, revenue_order,
+             MIN(date_trunc('month', order_purchase_date)) OVER (PARTITION BY customer_unique_id) AS cohort
+      FROM fact_orders WHERE customer_unique_id IS NOT NULL AND order_purchase_date IS NOT NULL),
+s AS (SELECT cohort, COUNT(DISTINCT person) AS n FROM f GROUP BY 1),
+g AS (SELECT s.cohort, s.n, m.generate_series AS month
+      FROM s, generate_series(s.cohort, (SELECT MAX(month) FROM f), INTERVAL 1 MONTH) m)
+SELECT CAST(g.cohort AS DATE) AS cohort, CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS months_since,
+       g.n AS cohort_size, COUNT(DISTINCT f.person) AS buyers, COUNT(DISTINCT f.person) / CAST(g.n AS DOUBLE) AS retention,
+       CAST(COALESCE(SUM(f.revenue_order), 0) AS DECIMAL(22,2)) AS revenue
+FROM g LEFT JOIN f ON f.cohort = g.cohort AND f.month = g.month GROUP BY g.cohort, g.month, g.n"""
+
+SELLER_SCORECARD_SQL = f"""{_FI},
+ids AS (SELECT seller_id FROM raw_sellers UNION SELECT seller_id FROM raw_order_items),
+i AS (SELECT seller_id, COUNT(*) AS items, SUM(item_gmv) AS gmv FROM fact_order_items GROUP BY 1),
+b AS (SELECT DISTINCT i.seller_id, o.order_id, o.is_canceled, o.on_time_flag
+      FROM fact_order_items i JOIN fact_orders o ON o.order_id = i.order_id),
+o AS (SELECT seller_id, COUNT(*) AS orders, AVG(CAST(is_canceled AS DOUBLE)) AS cancel_rate,
+             AVG(CAST(on_time_flag AS DOUBLE)) AS on_time_rate FROM b GROUP BY 1),
+r AS (SELECT b.seller_id, COUNT(*) AS reviews, AVG(CAST(v.review_score AS DOUBLE)) AS review_score
+      FROM b JOIN (SELECT DISTINCT review_id, order_id, review_score FROM raw_reviews) v ON v.order_id = b.order_id
+      GROUP BY 1)
+SELECT ids.seller_id, s.seller_state, COALESCE(i.items, 0) AS items,
+       CAST(COALESCE(i.gmv, 0) AS DECIMAL(22,2)) AS gmv, COALESCE(o.orders, 0) AS orders, o.cancel_rate,
+       o.on_time_rate, COALESCE(r.reviews, 0) AS reviews, r.review_score
+FROM ids LEFT JOIN raw_sellers s USING (seller_id) LEFT JOIN i USING (seller_id)
+LEFT JOIN o USING (seller_id) LEFT JOIN r USING (seller_id)"""
+
+RECONCILE_PAYMENTS_WITH_GMV_SQL = f"""{_FI},
+g AS (SELECT order_id, CAST(SUM(item_gmv) AS DECIMAL(22,2)) AS gmv FROM fact_order_items GROUP BY 1)
+SELECT o.order_id, o.payment_value_total, g.gmv,
+       CAST(COALESCE(o.payment_value_total, 0) - COALESCE(g.gmv, 0) AS DECIMAL(22,2)) AS difference,
+       CASE WHEN o.payment_value_total IS NULL THEN 'no_payment' WHEN g.gmv IS NULL THEN 'no_gmv'
+            WHEN o.payment_value_total > g.gmv THEN 'overpaid' ELSE 'underpaid' END AS reason
+FROM fact_orders o LEFT JOIN g USING (order_id) WHERE o.payment_value_total IS DISTINCT FROM g.gmv"""
+
 REPORT_SQL = {
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "seller_scorecard": SELLER_SCORECARD_SQL,
+    "reconcile_payments_with_gmv": RECONCILE_PAYMENTS_WITH_GMV_SQL,
     "order_fact": FACT_ORDERS_SQL,
     "item_fact": FACT_ORDER_ITEMS_SQL,
     "monthly_kpi_cards": MONTHLY_KPI_CARDS_SQL,

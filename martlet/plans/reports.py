@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.functions import item_gmv
 from martlet.operators import analyses as A
 from martlet.operators import marts as M
 from martlet.operators import metrics as K
 from martlet.operators import quality as Q
+from martlet.operators import reconciliation as C
 from martlet.operators import rfm as R
+from martlet.operators import sellers as S
 from martlet.schemas import GRAIN_KEYS, PROFILE_KEYS
 from martlet.session import checkpoint_dir
 from martlet.sources.raw import load_all_raw, load_tables
@@ -317,12 +320,33 @@ def cancellation_loss(spark: SparkSession, root: str, reduction: float = 0.1) ->
     return A.cancellation_loss(order_measures(spark, root), reduction)
 
 
+def _sales(raw: dict[str, DataFrame]) -> DataFrame:
+    """Items with their GMV, which takes no join."""
+    return raw["raw_order_items"].select("order_id", "seller_id", item_gmv("price", "freight_value").alias("item_gmv"))
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    raw = load_tables(spark, root, (*MEASURE_INPUTS, "raw_sellers", "raw_reviews"))
+    orders = M.order_measures(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"])
+    return S.seller_scorecard(raw["raw_sellers"], _sales(raw), orders, raw["raw_reviews"])
+
+
+def reconcile_payments_with_gmv(spark: SparkSession, root: str) -> DataFrame:
+    raw = load_tables(spark, root, MEASURE_INPUTS)
+    orders = M.order_measures(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"])
+    return C.reconcile_payments_with_gmv(orders, _sales(raw))
+
+
 # ---- customers and RFM ------------------------------------------------------------------
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     return R.rfm_scores(order_fact(spark, root))
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return A.cohort_retention(order_fact(spark, root))
+
+
 def approx_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_rfm_scores(order_fact(spark, root))
 
