@@ -51,22 +51,34 @@ def key_groups(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def key_repetition(df: DataFrame, keys) -> DataFrame:
+# How a measure is taken within one key value, and how its values are put together.
+_WITHIN = {"count": F.count_if, "sum": F.sum, "min": F.min, "max": F.max}
+_TOGETHER = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+
+
+def key_repetition(df: DataFrame, keys, **measures: tuple[str, Column]) -> DataFrame:
     """One row with rows, surplus_rows (rows beyond the first per key value, NULL
     keys equal), repeated_keys (values seen more than once) and
     rows_minus_distinct (rows minus distinct key values; a single-column key
-    ignores NULL, a composite key counts NULL as a value)."""
+    ignores NULL, a composite key counts NULL as a value).
+
+    ``measures`` names further columns of the row, each a pair like ("count", condition) or
+    ("min", column).  They ride through the grouping by key, so ``df`` is computed once."""
     keys = list(keys)
-    g = key_groups(df, keys)
+    g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                              *[_WITHIN[how](column).alias(f"_m_{name}") for name, (how, column) in measures.items()])
     if len(keys) == 1:
         counted = F.count_if(F.col(keys[0]).isNotNull())
     else:
         counted = F.count(F.lit(1))
+    together = {name: _TOGETHER[how](f"_m_{name}") for name, (how, _) in measures.items()}
     return g.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"),
         F.count_if(F.col("_n") > 1).cast("bigint").alias("repeated_keys"),
-        (F.coalesce(F.sum("_n"), F.lit(0)) - counted).cast("bigint").alias("rows_minus_distinct"))
+        (F.coalesce(F.sum("_n"), F.lit(0)) - counted).cast("bigint").alias("rows_minus_distinct"),
+        *[(F.coalesce(column, F.lit(0)) if measures[name][0] == "count" else column).alias(name)
+          for name, column in together.items()])
 
 
 def exact_repeat_rows(df: DataFrame) -> DataFrame:
@@ -155,101 +167,101 @@ MONEY_STATS = ("count", "mean", "std", "min", "p25", "p50", "p75", "p99", "max")
 
 
 PERCENTILES = (0.25, 0.5, 0.75, 0.99)
+AUDITED_TIMES = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+
 
+def _money_measures(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """One row: the rows of ``df`` and, per money column, count, mean, sample deviation, min and max."""
+    measures = []
+    for name in columns:
+        x = F.col(name).cast("double")
+        measures += [F.count(x).alias(f"{name}_count"), F.avg(x).alias(f"{name}_mean"), F.stddev_samp(x).alias(f"{name}_std"),
+                     F.min(x).alias(f"{name}_min"), F.max(x).alias(f"{name}_max")]
+    return df.agg(F.count(F.lit(1)).alias("rows"), *measures)
 
-def money_profile(df: DataFrame, table: str, col: str, percentiles: list[float]) -> DataFrame:
-    """Count, mean, sample deviation, min, the given interpolated quartiles and
-    p99, and max of a money column, NULLs ignored."""
-    x = F.col(col).cast("double")
-    agg = df.agg(F.count(x).alias("count"), F.avg(x).alias("mean"),
-                 F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
-    pct = dict(zip(("p25", "p50", "p75", "p99"), percentiles or [None] * 4))
-    agg = agg.select("*", *[F.lit(v).cast("double").alias(k) for k, v in pct.items()])
-    return _rows(agg, [(F.lit("money"), F.lit(table), F.lit(f"{col}_{s}"),
-                        F.col(s).cast("double"), F.lit(None).cast("double"))
-                       for s in MONEY_STATS], AUDIT_COLUMNS)
-
-
-def money_percentiles(columns: list[tuple[str, DataFrame, str]]) -> dict[str, list[float]]:
-    """Exact quartiles and p99 of several money columns in one distributed pass."""
-    long = None
-    for label, df, col in columns:
-        part = df.select(F.lit(label).alias("measure"), F.col(col).alias("value"))
-        long = part if long is None else long.unionByName(part)
+
+def _money_percentiles(frames: list[tuple[DataFrame, tuple[str, ...]]]) -> dict[str, list[float]]:
+    """Exact interpolated quartiles and p99 of all money columns in one distributed pass."""
+    long = _union([df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value"))
+                                                for c in columns]))) for df, columns in frames])
     return interpolated_percentiles(long, "measure", "value", list(PERCENTILES))
 
 
-def raw_data_audit(raw: dict[str, DataFrame]) -> DataFrame:
-    """Seven-section audit of the five core raw tables as one long table."""
-    orders, items = raw["raw_orders"], raw["raw_order_items"]
-    payments, customers, products = (raw["raw_order_payments"], raw["raw_customers"],
-                                     raw["raw_products"])
-    core = {"raw_orders": orders, "raw_order_items": items, "raw_order_payments": payments,
-            "raw_customers": customers, "raw_products": products}
-    def dbl(c: Column) -> Column:
-        return c.cast("double")
+def _appearances(key: str, **tables: DataFrame) -> DataFrame:
+    """Rows per value of ``key`` in each table; NULL is a value of its own."""
+    parts = [df.select(key, *[F.lit(int(name == other)).alias(other) for other in tables]) for name, df in tables.items()]
+    return _union(parts).groupBy(key).agg(*[F.sum(name).alias(name) for name in tables])
 
-    parts = []
-    # shape
-    for name, df in core.items():
-        agg = df.agg(F.count(F.lit(1)).alias("n"))
-        parts.append(_rows(agg, [
-            ("shape", name, "rows", dbl(F.col("n")), F.lit(None).cast("double")),
-            ("shape", name, "columns", F.lit(float(len(df.columns))), F.lit(None).cast("double")),
-        ], AUDIT_COLUMNS))
-    # duplicates on declared keys
-    dup_keys = {"raw_orders": ("order_id",), "raw_order_items": ("order_id", "order_item_id"),
-                "raw_customers": ("customer_id",), "raw_products": ("product_id",)}
-    for name, keys in dup_keys.items():
-        rep = key_repetition(core[name], keys)
-        parts.append(_rows(rep, [("duplicates", name, ",".join(keys), dbl(F.col("surplus_rows")),
-                                  safe_percent(F.col("surplus_rows"), F.col("rows")))],
-                           AUDIT_COLUMNS))
-    # missing times (before parsing) and impossible or late deliveries, one pass
-    purchased = try_parse_timestamp("order_purchase_timestamp")
-    delivered = try_parse_timestamp("order_delivered_customer_date")
-    estimated = try_parse_timestamp("order_estimated_delivery_date")
-    time_cols = ("order_purchase_timestamp", "order_delivered_customer_date",
-                 "order_estimated_delivery_date")
-    oagg = orders.agg(F.count(F.lit(1)).alias("n"),
-                      *[F.count_if(F.col(c).isNull()).alias(f"miss_{c}") for c in time_cols],
-                      F.count_if(delivered < purchased).alias("before"),
-                      F.count_if(delivered > estimated).alias("late"))
-    entries = [("missing", "raw_orders", c, dbl(F.col(f"miss_{c}")),
-                safe_percent(F.col(f"miss_{c}"), F.col("n"))) for c in time_cols]
-    entries += [("time", "raw_orders", "delivered_before_purchase", dbl(F.col("before")),
-                 safe_percent(F.col("before"), F.col("n"))),
-                ("time", "raw_orders", "delivered_after_estimate", dbl(F.col("late")),
-                 safe_percent(F.col("late"), F.col("n")))]
-    parts.append(_rows(oagg, entries, AUDIT_COLUMNS))
-    # status mix, NULL as the text 'NULL'
-    total_orders = orders.select(F.count(F.lit(1))).scalar()
-    status = orders.groupBy(F.coalesce(F.col("order_status"), F.lit("NULL")).alias("metric")).agg(
-        F.count(F.lit(1)).alias("n"))
-    parts.append(status.select(F.lit("status").alias("section"),
-                               F.lit("raw_orders").alias("table_name"), "metric",
-                               dbl(F.col("n")).alias("value"),
-                               safe_percent(F.col("n"), total_orders).alias("pct")))
-    # coverage of the left table by the right one
-    for metric, left, lname, right, key in (
-            ("orders_with_items", orders, "raw_orders", items, "order_id"),
-            ("items_with_product", items, "raw_order_items", products, "product_id"),
-            ("orders_with_payment", orders, "raw_orders", payments, "order_id")):
-        marker = right.select(key).distinct().withColumn("_hit", F.lit(1))
-        agg = (left.select(key).join(marker, key, "left")
-               .agg(F.count(F.lit(1)).alias("n"), F.count("_hit").alias("hit")))
-        parts.append(_rows(agg, [("coverage", lname, metric, dbl(F.col("hit")),
-                                  safe_percent(F.col("hit"), F.col("n")))], AUDIT_COLUMNS))
-    # money distributions
-    money = [("price", items, "price"), ("freight_value", items, "freight_value"),
-             ("payment_value", payments, "payment_value")]
-    pct = money_percentiles(money)
-    for label, df, col in money:
-        table = "raw_order_payments" if df is payments else "raw_order_items"
-        parts.append(money_profile(df, table, col, pct.get(label)))
-    out = _union(parts)
-    return out.select("section", "table_name", "metric", F.col("value").cast("double"),
-                      F.col("pct").cast("double"))
+
+def _total(column: Column) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0))
+
+
+def raw_data_audit(raw: dict[str, DataFrame]) -> DataFrame:
+    """Seven-section audit of the five core raw tables as one long table.
+
+    Every table is read once for its measures and once per key.  One grouping per key serves the
+    duplicates and the coverage of all tables that hold it."""
+    orders, items, payments = raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"]
+    customers, products = raw["raw_customers"], raw["raw_products"]
+    none = F.lit(None).cast("double")
+
+    def shape(name: str, rows: str = "rows") -> list[tuple]:
+        return [("shape", name, "rows", F.col(rows).cast("double"), none),
+                ("shape", name, "columns", F.lit(float(len(raw[name].columns))), none)]
+
+    def share(section: str, table: str, metric: str, part: str, whole: str) -> tuple:
+        return section, table, metric, F.col(part).cast("double"), safe_percent(F.col(part), F.col(whole))
+
+    # Missing times (before parsing), impossible or late deliveries and the mix of statuses, NULL as 'NULL'.
+    purchased, delivered, estimated = [try_parse_timestamp(c) for c in AUDITED_TIMES]
+    measures = {f"miss_{c}": F.col(c).isNull() for c in AUDITED_TIMES}
+    measures |= {"delivered_before_purchase": delivered < purchased, "delivered_after_estimate": delivered > estimated}
+    by_status = orders.groupBy(F.coalesce("order_status", F.lit("NULL")).alias("status")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(column).alias(name) for name, column in measures.items()])
+    in_orders = by_status.agg(_total(F.col("n")).alias("rows"), *[_total(F.col(name)).alias(name) for name in measures],
+                              F.collect_list(F.struct("status", "n")).alias("mix"))
+    found = [*shape("raw_orders"), *[share("missing", "raw_orders", c, f"miss_{c}", "rows") for c in AUDITED_TIMES],
+             *[share("time", "raw_orders", c, c, "rows") for c in measures if c.startswith("delivered_")]]
+    entries = F.array(*[F.struct(*[(v if isinstance(v, Column) else F.lit(v)).alias(c)
+                                   for c, v in zip(AUDIT_COLUMNS, entry)]) for entry in found])
+    mix = F.transform("mix", lambda s: F.struct(
+        F.lit("status").alias("section"), F.lit("raw_orders").alias("table_name"), s["status"].alias("metric"),
+        s["n"].cast("double").alias("value"), safe_percent(s["n"], F.col("rows")).alias("pct")))
+    parts = [in_orders.select(F.inline(F.concat(entries, mix)))]
+
+    # Orders, their items and their payments meet by order; items and products by product.
+    order, product = F.col("order_id").isNotNull(), F.col("product_id").isNotNull()
+    by_order = _appearances("order_id", orders=orders, items=items, payments=payments).agg(
+        _total(F.col("orders")).alias("rows"), _total(F.greatest(F.col("orders") - 1, F.lit(0))).alias("surplus"),
+        _total(F.when(order & (F.col("items") > 0), F.col("orders"))).alias("with_items"),
+        _total(F.when(order & (F.col("payments") > 0), F.col("orders"))).alias("with_payment"))
+    parts.append(_rows(by_order, [share("duplicates", "raw_orders", "order_id", "surplus", "rows"),
+                                  share("coverage", "raw_orders", "orders_with_items", "with_items", "rows"),
+                                  share("coverage", "raw_orders", "orders_with_payment", "with_payment", "rows")],
+                       AUDIT_COLUMNS))
+    by_product = _appearances("product_id", products=products, items=items).agg(
+        _total(F.col("products")).alias("rows"), _total(F.greatest(F.col("products") - 1, F.lit(0))).alias("surplus"),
+        _total(F.col("items")).alias("items"),
+        _total(F.when(product & (F.col("products") > 0), F.col("items"))).alias("with_product"))
+    parts.append(_rows(by_product, [*shape("raw_products"), share("duplicates", "raw_products", "product_id", "surplus", "rows"),
+                                    share("coverage", "raw_order_items", "items_with_product", "with_product", "items")],
+                       AUDIT_COLUMNS))
+    parts.append(_rows(key_repetition(items, ("order_id", "order_item_id")), [
+        share("duplicates", "raw_order_items", "order_id,order_item_id", "surplus_rows", "rows")], AUDIT_COLUMNS))
+    parts.append(_rows(key_repetition(customers, ("customer_id",)), [
+        *shape("raw_customers"), share("duplicates", "raw_customers", "customer_id", "surplus_rows", "rows")], AUDIT_COLUMNS))
+
+    money = {"raw_order_items": ("price", "freight_value"), "raw_order_payments": ("payment_value",)}
+    percentiles = _money_percentiles([(raw[name], columns) for name, columns in money.items()])
+    for name, columns in money.items():
+        entries = shape(name)
+        for c in columns:
+            exact = dict(zip(("p25", "p50", "p75", "p99"), percentiles.get(c) or [None] * 4))
+            entries += [("money", name, f"{c}_{s}", (F.lit(exact[s]) if s in exact else F.col(f"{c}_{s}")).cast("double"), none)
+                        for s in MONEY_STATS]
+        parts.append(_rows(_money_measures(raw[name], columns), entries, AUDIT_COLUMNS))
+    return _union(parts).select("section", "table_name", "metric", F.col("value").cast("double"), F.col("pct").cast("double"))
 
 
 def malformed_timestamps(columns: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
@@ -403,26 +415,24 @@ def mart_checks(fact_orders: DataFrame, fact_items: DataFrame, calendar: DataFra
     def d(c: str) -> Column:
         return F.col(c).cast("double")
 
-    o_rep = key_repetition(fact_orders, MART_KEYS["fact_orders"])
-    o_agg = fact_orders.agg(
-        F.avg(F.col("payment_value_total").isNull().cast("int")).alias("pnull"),
-        F.avg(F.col("items_cnt").isNull().cast("int")).alias("inull"),
-        F.min("payment_value_total").alias("pmin"), F.max("payment_value_total").alias("pmax"),
-        F.avg(F.col("payment_value_total").cast("double")).alias("pavg"))
-    orders_part = _rows(side_by_side(o_rep, o_agg), [
+    def money(column: str) -> dict[str, tuple[str, Column]]:
+        x = F.col(column)
+        return {"nul": ("count", x.isNull()), "lo": ("min", x), "hi": ("max", x), "total": ("sum", x.cast("double"))}
+
+    mean = F.try_divide(F.col("total"), F.col("rows") - F.col("nul"))
+    in_orders = key_repetition(fact_orders, MART_KEYS["fact_orders"], **money("payment_value_total"),
+                               no_items=("count", F.col("items_cnt").isNull()))
+    orders_part = _rows(in_orders, [
         ("fact_orders", "duplicate_keys", d("repeated_keys"), nodate),
         ("fact_orders", "rows_minus_distinct_keys", d("rows_minus_distinct"), nodate),
-        ("fact_orders", "payment_total_null_rate", d("pnull"), nodate),
-        ("fact_orders", "items_cnt_null_rate", d("inull"), nodate),
-        ("fact_orders", "payment_total_min", d("pmin"), nodate),
-        ("fact_orders", "payment_total_max", d("pmax"), nodate),
-        ("fact_orders", "payment_total_avg", d("pavg"), nodate),
+        ("fact_orders", "payment_total_null_rate", F.try_divide(d("nul"), d("rows")), nodate),
+        ("fact_orders", "items_cnt_null_rate", F.try_divide(d("no_items"), d("rows")), nodate),
+        ("fact_orders", "payment_total_min", d("lo"), nodate),
+        ("fact_orders", "payment_total_max", d("hi"), nodate),
+        ("fact_orders", "payment_total_avg", mean, nodate),
     ], CHECK_COLUMNS)
-    i_rep = key_repetition(fact_items, MART_KEYS["fact_order_items"])
-    i_agg = fact_items.agg(
-        F.count_if(F.col("item_gmv") < 0).alias("neg"), F.count_if(F.col("item_gmv").isNull())
-        .alias("nul"), F.min("item_gmv").alias("gmin"), F.max("item_gmv").alias("gmax"),
-        F.avg(F.col("item_gmv").cast("double")).alias("gavg"))
+    in_items = key_repetition(fact_items, MART_KEYS["fact_order_items"], **money("item_gmv"),
+                              neg=("count", F.col("item_gmv") < 0))
     flags = item_match_flags(raw_items.select("order_id", "product_id"), raw_orders,
                              raw_products).agg(
         F.count(F.lit(1)).alias("itot"), F.count_if("missing_order").alias("nord"),
@@ -430,24 +440,23 @@ def mart_checks(fact_orders: DataFrame, fact_items: DataFrame, calendar: DataFra
     prod = side_by_side(raw_products.select(F.count(F.lit(1)).alias("ptot")),
                         untranslated_products(raw_products, translation).select(
                             F.count(F.lit(1)).alias("puntr")))
-    items_part = _rows(side_by_side(i_rep, i_agg, flags, prod), [
+    items_part = _rows(side_by_side(in_items, flags, prod), [
         ("fact_order_items", "duplicate_keys", d("repeated_keys"), nodate),
         ("fact_order_items", "rows_minus_distinct_keys", d("rows_minus_distinct"), nodate),
         ("fact_order_items", "negative_gmv", d("neg"), nodate),
         ("fact_order_items", "null_gmv", d("nul"), nodate),
-        ("fact_order_items", "gmv_min", d("gmin"), nodate),
-        ("fact_order_items", "gmv_max", d("gmax"), nodate),
-        ("fact_order_items", "gmv_avg", d("gavg"), nodate),
+        ("fact_order_items", "gmv_min", d("lo"), nodate),
+        ("fact_order_items", "gmv_max", d("hi"), nodate),
+        ("fact_order_items", "gmv_avg", mean, nodate),
         ("fact_order_items", "items_without_order", d("nord"), nodate),
         ("fact_order_items", "items_without_product", d("nprod"), nodate),
         ("fact_order_items", "items_total", d("itot"), nodate),
         ("fact_order_items", "products_untranslated", d("puntr"), nodate),
         ("fact_order_items", "products_total", d("ptot"), nodate),
     ], CHECK_COLUMNS)
-    c_rep = key_repetition(calendar, MART_KEYS["dim_date"])
-    c_agg = calendar.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
+    days = key_repetition(calendar, MART_KEYS["dim_date"], lo=("min", F.col("date_id")), hi=("max", F.col("date_id")))
     nodbl = F.lit(None).cast("double")
-    cal_part = _rows(side_by_side(c_rep, c_agg), [
+    cal_part = _rows(days, [
         ("dim_date", "duplicate_keys", d("repeated_keys"), nodate),
         ("dim_date", "days", d("rows"), nodate),
         ("dim_date", "first_date", nodbl, F.col("lo")),
@@ -462,21 +471,20 @@ def constraint_violations(marts: dict[str, DataFrame]) -> DataFrame:
     """Violations of the declared mart constraints: key, NOT NULL, flag domain, length."""
     parts = []
     for table, df in marts.items():
-        rep = key_repetition(df, MART_KEYS[table])
         entries = [(F.lit(table), F.lit("pk"), F.col("repeated_keys"))]
         rules = []
         for c in dict.fromkeys(NOT_NULL[table]):
-            rules.append((f"not_null_{c}", F.count_if(F.col(c).isNull())))
+            rules.append((f"not_null_{c}", F.col(c).isNull()))
         for c in FLAG_COLUMNS:
             if c in df.columns:
-                rules.append((f"domain_{c}", F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(0, 1))))
+                rules.append((f"domain_{c}", F.col(c).isNotNull() & ~F.col(c).isin(0, 1)))
         for c, limit in TEXT_LIMITS.items():
             if c in df.columns:
-                rules.append((f"length_{c}", F.count_if(F.char_length(F.col(c)) > limit)))
-        agg = df.agg(*[expr.alias(f"_v{i}") for i, (_, expr) in enumerate(rules)])
+                rules.append((f"length_{c}", F.char_length(F.col(c)) > limit))
+        found = key_repetition(df, MART_KEYS[table], **{f"_v{i}": ("count", broken) for i, (_, broken) in enumerate(rules)})
         entries += [(F.lit(table), F.lit(rule), F.col(f"_v{i}")) for i, (rule, _) in
                     enumerate(rules)]
-        parts.append(_rows(side_by_side(rep, agg), entries, ["table_name", "rule", "violations"]))
+        parts.append(_rows(found, entries, ["table_name", "rule", "violations"]))
     out = _union(parts)
     return out.select("table_name", "rule", F.col("violations").cast("bigint"))
 
@@ -491,10 +499,9 @@ def fact_gate_report(fact_orders: DataFrame | None, fact_items: DataFrame | None
         parts.append(_rows(rep, [("fact_orders", "duplicate_order_id", F.col("surplus_rows"))],
                            ["table_name", "check_name", "violations"]))
     if fact_items is not None:
-        rep = key_repetition(fact_items, ("order_id", "order_item_id"))
-        agg = fact_items.agg(F.count_if(F.col("item_gmv") < 0).alias("neg"),
-                             F.count_if(F.col("item_gmv").isNull()).alias("nul"))
-        parts.append(_rows(side_by_side(rep, agg), [
+        found = key_repetition(fact_items, ("order_id", "order_item_id"), neg=("count", F.col("item_gmv") < 0),
+                               nul=("count", F.col("item_gmv").isNull()))
+        parts.append(_rows(found, [
             ("fact_order_items", "duplicate_item_key", F.col("surplus_rows")),
             ("fact_order_items", "negative_gmv", F.col("neg")),
             ("fact_order_items", "null_gmv", F.col("nul"))],

@@ -364,10 +364,12 @@ def at_risk_recall(spark: SparkSession, root: str, rate: float = 0.05) -> DataFr
 
 
 def segment_top_categories(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
-    raw = load_tables(spark, root, tuple(dict.fromkeys(ITEM_INPUTS + ORDER_INPUTS)))
-    rfm = R.rfm_scores(fact_orders_of(raw))
-    return R.segment_top(rfm, fact_items_of(raw), "product_category_en", "item_gmv", "gmv",
-                         "items", n)
+    checkpoint_dir(spark)
+    # Each order's person is found once, for the scores and for the items.
+    orders = order_fact(spark, root).select("order_id", "customer_unique_id", "order_purchase_date",
+                                            "revenue_order").checkpoint(eager=True)
+    items = product_items(spark, root).join(orders.select("order_id", "customer_unique_id"), "order_id")
+    return R.segment_top(R.rfm_scores(orders), items, "product_category_en", "item_gmv", "gmv", "items", n)
 
 
 def segment_top_states(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
