@@ -4,6 +4,7 @@ import os
 from decimal import Decimal as D
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from martlet.plans import reports
@@ -116,3 +117,23 @@ def test_interrupted_refresh_is_repeated(spark, scratch):
     m.run()
     raw_root = edge_data.write_raw(spark, os.path.join(scratch, "raw"))
     _same(m.fact(), reports.order_fact(spark, raw_root))
+
+
+def test_a_refresh_writes_touched_parts_only(spark, scratch):
+    sources = {"raw_orders": os.path.join(scratch, "in")}
+    rows = edge_data.raw_rows()["raw_orders"]
+    state = os.path.join(scratch, "state")
+    m = OrderFactMaintainer(spark, sources, state, parts=8)
+    _drop(spark, sources["raw_orders"], "raw_orders", [(f"n{i}", *rows[0][1:]) for i in range(40)], 0)
+    m.run()
+    before = m._last()[1]["fact_orders"]
+    assert len(before) > 4 and m.unused_folders() == []
+    _drop(spark, sources["raw_orders"], "raw_orders", rows[3:4], 1)
+    m.run()
+    after = m._last()[1]["fact_orders"]
+    changed = [part for part in after if after[part] != before.get(part)]
+    assert len(changed) == 1 and m.fact().count() == 41
+    # The part's earlier version is the only one that nobody reads any more.
+    assert [os.path.basename(p) for p in m.unused_folders()] == [f"part={p}" for p in changed if p in before]
+    with pytest.raises(ValueError, match="parts"):
+        OrderFactMaintainer(spark, sources, state, parts=9).run()
