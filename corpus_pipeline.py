@@ -3,8 +3,8 @@
     from corpus_pipeline import run
     run(spark, "/data/corpus")     # reads documents, labels and benchmark there
 
-Every stage's result is written before the next one starts, so a stopped run can go on
-from the last table, and no stage repeats the work of earlier ones.
+Every stage's result is written before the next one starts, so no stage repeats the work of
+earlier ones, also after lost executors.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ def mask_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode the texts and pack them into sequences of 1,024 tokens."""
-    pieces = packing.token_pieces(docs, default_tokenizer(BYTE_VOCABULARY), SEQUENCE_LENGTH)
+    pieces = packing.token_pieces(docs, default_tokenizer(BYTE_VOCABULARY), SEQUENCE_LENGTH,
+                                  specials_as_text=True)
     return packing.pack_best_fit(pieces, SEQUENCE_LENGTH)
 
 

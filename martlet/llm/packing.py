@@ -8,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from martlet.llm.tables import quoted, read_table, stored
 from martlet.llm.tokens import BYTE_VOCABULARY, WordEncoder, default_tokenizer, read_definition, with_end
-from martlet.llm.words import runs_of_texts
+from martlet.llm.words import SHORT_RUN, runs_of_texts
 
+# Words an encoder remembers, about 700 bytes each.
+REMEMBERED = 400_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -95,21 +98,38 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
+@F.arrow_udf(LongType())
+def _rank_in_task(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The number of earlier rows of the task with the same length."""
+    seen = np.zeros(0, np.int64)
+    for batch in lengths:
+        length = batch.to_numpy()
+        seen = np.concatenate([seen, np.zeros(max(0, length.max(initial=-1) + 1 - len(seen)), np.int64)])
+        order = np.argsort(length, kind="stable")
+        of_length = length[order]
+        rank = np.empty(len(length), np.int64)
+        rank[order] = np.arange(len(length)) - np.searchsorted(of_length, of_length)
+        yield pa.array(rank + seen[length])
+        seen += np.bincount(length, minlength=len(seen))
+
+
 def pack_best_fit(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece; sequences hold at most ``capacity``.
 
     Lengths must lie between 1 and ``capacity``; a piece outside that range, or
     without a length, stops the job.  Only the number of pieces per length, at most
-    ``capacity`` rows, reaches the driver.  Pieces are ranked within their length by
-    partition first, so a length that most pieces share is no single group.
+    ``capacity`` rows, reaches the driver.  Pieces are ranked within their length as they are written, task
+    by task, so they aren't sorted and a length that most pieces share is no single group.  Columns of
+    ``pieces`` called ``sequence_id`` or ``offset`` are replaced.
     """
     if not 0 < capacity <= 1 << 20:
         raise ValueError("capacity must be between 1 and 2**20")
     size = quoted(length_col).cast("long")
     checked = F.when(size.between(1, capacity), size).otherwise(
         F.raise_error(F.lit(f"a piece's length is not between 1 and {capacity}")).cast("long"))
-    held = stored(pieces.select(F.struct("*").alias("row"), checked.alias("length"))
-                  .withColumn("part", F.spark_partition_id()), "pieces")
+    held = stored(pieces.select(F.struct(*[quoted(c) for c in pieces.columns if c not in ("sequence_id", "offset")])
+                                .alias("row"), checked.alias("length"))
+                  .withColumns({"part": F.spark_partition_id(), "rank": _rank_in_task("length")}), "pieces")
     per_part = held.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = per_part.select("length", "part", (F.sum("n").over(
         Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
@@ -117,9 +137,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int, length_col: str = "length")
     plan = pieces.sparkSession.createDataFrame(
         best_fit_plan(counts, capacity),
         "length long, first long, end long, sequence long, each long, base long")
-    rank = F.row_number().over(Window.partitionBy("length", "part").orderBy(F.lit(0))) - 1
-    ranked = (held.withColumn("rank", rank).join(before, ["length", "part"])
-              .withColumn("rank", F.col("rank") + F.col("before")))
+    ranked = held.join(before, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
     nth = F.col("rank") - F.col("first")
     return (ranked.join(F.broadcast(plan), "length").where("rank >= first and rank < end")
             .select("row.*", (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
@@ -127,19 +145,20 @@ def pack_best_fit(pieces: DataFrame, capacity: int, length_col: str = "length")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, *, end_id: int = 2,
-                 keeps_spaces: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 keeps_spaces: bool = True, specials_as_text: bool = False, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
     """Encode whole texts, end each with ``end_id`` and cut only those longer than ``capacity``.
 
     The first piece of a cut document takes the remainder, the others are full.
-    NULL and empty texts hold the end id alone.  ``ids`` are 32-bit little-endian.
+    ``specials_as_text`` keeps texts from spelling special tokens.  NULL and empty texts hold the end id alone.  ``ids`` are 32-bit little-endian.
     """
     definition = read_definition(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.shared(definition, keeps_spaces)
+        encoder = WordEncoder.shared(definition, keeps_spaces, REMEMBERED, specials_as_text)
         for batch in batches:
             done = 0
-            for texts in runs_of_texts(batch.column(1)):
+            for texts in runs_of_texts(batch.column(1), SHORT_RUN):
                 ids, counts = with_end(*encoder.encode(texts.to_pylist()), end_id)
                 number = -(-counts // capacity)
                 doc = np.repeat(np.arange(len(counts)), number)

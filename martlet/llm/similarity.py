@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm.tables import (connected_components, fresh_name, likely_among, may_hold, quoted, read_table,
                                 repeated_keys, stored)
-from martlet.llm.words import SPACES, distinct_by_text, mixed, runs_of_texts, shingles, split_words
+from martlet.llm.words import SHORT_RUN, SPACES, distinct_by_text, mixed, runs_of_texts, shingles, split_words
 
 CELL_SHINGLES = 1 << 16
 CELL_DOCUMENTS = 512
@@ -94,7 +94,7 @@ def _set_table(docs: DataFrame, words: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for run in runs_of_texts(batch.column(1)):
+            for run in runs_of_texts(batch.column(1), SHORT_RUN):
                 values, edges = _sets(run, words)
                 sums = _set_hashes(values, edges)
                 yield pa.RecordBatch.from_pydict({
@@ -115,7 +115,7 @@ def _key_table(docs: DataFrame, words: int, percent: int, repeated=None) -> Data
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for run in runs_of_texts(batch.column(1)):
+            for run in runs_of_texts(batch.column(1), SHORT_RUN):
                 values, edges = _sets(run, words)
                 key, owner = segment_keys(values, edges, percent)
                 columns = {}
@@ -139,7 +139,7 @@ def _checked_shingles(docs: DataFrame, words: int, share: float) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for run in runs_of_texts(batch.column(1)):
+            for run in runs_of_texts(batch.column(1), SHORT_RUN):
                 values, edges = _sets(run, words)
                 keep = values <= highest
                 owner = np.repeat(np.arange(len(run)), np.diff(edges))[keep]
@@ -175,7 +175,7 @@ def member_sets(members: DataFrame, words: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for run in runs_of_texts(batch.column(2)):
+            for run in runs_of_texts(batch.column(2), SHORT_RUN):
                 values, edges = _sets(run, words)
                 data, cut = values.tobytes(), (edges * 8).tolist()
                 yield pa.RecordBatch.from_pydict({

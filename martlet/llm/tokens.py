@@ -55,29 +55,32 @@ class WordEncoder:
 
     ``keeps_spaces`` says that the vocabulary spells the space before a word as
     part of the word (byte-level BPE); otherwise white space is dropped.
-    Strings of special tokens within a text are ordinary text.  The memory of
-    words is emptied after ``capacity`` of them, which bounds it.
+    A text that spells a special token gets its id, as the plain call gives it, unless
+    ``specials_as_text``; texts from outside can else forge the end of a document.  The memory
+    of words is emptied after ``capacity`` of them, which bounds it.
     """
 
     _by_definition: dict[int, WordEncoder] = {}
 
-    def __init__(self, definition: str, keeps_spaces: bool, capacity: int = 1_000_000):
+    def __init__(self, definition: str, keeps_spaces: bool, capacity: int = 1_000_000,
+                 specials_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = specials_as_text
         self.model = self.tokenizer.model
         self.keeps_spaces, self.capacity = keeps_spaces, capacity
         self.letters = _byte_letters()
         self._forget()
 
     @classmethod
-    def shared(cls, definition: str, keeps_spaces: bool) -> WordEncoder:
+    def shared(cls, definition: str, keeps_spaces: bool, capacity: int = 1_000_000,
+               specials_as_text: bool = False) -> WordEncoder:
         """One encoder per Python worker, so that tasks share what it remembers."""
-        key = hash((definition, keeps_spaces))
+        key = hash((definition, keeps_spaces, capacity, specials_as_text))
         if key not in cls._by_definition:
-            cls._by_definition[key] = cls(definition, keeps_spaces)
+            cls._by_definition[key] = cls(definition, keeps_spaces, capacity, specials_as_text)
         return cls._by_definition[key]
 
     def _forget(self) -> None:

@@ -35,6 +35,11 @@ def test_word_encoder_equals_whole_texts(name, spaces):
     whole = [e.ids for e in encoder.tokenizer.encode_batch([t or "" for t in ODD], add_special_tokens=False)]
     assert counts.tolist() == [len(w) for w in whole]
     assert ids.tolist() == [i for w in whole for i in w]
+    texts = ["a <|endoftext|>b c", "x<|endoftext|> y"]
+    special = encoder.tokenizer.token_to_id("<|endoftext|>")
+    for as_text in (False, True):
+        ids, _ = WordEncoder(read_definition(default_tokenizer(name)), spaces, specials_as_text=as_text).encode(texts)
+        assert (ids == special).sum() == (0 if as_text or special is None else 2)
 
 
 def test_simple8b_round_trip():
