@@ -18,9 +18,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later steps then read fixed rows from storage every executor can reach, so
     a lost executor costs a re-read, never a different answer.
     """
+    return _written(df, label)[0]
+
+
+def _written(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def _remove(spark: SparkSession, paths: list[str]) -> None:
+    """Remove tables that the caller wrote itself and won't read again."""
+    for path in paths:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def fresh_name(df: DataFrame, stem: str) -> str:
@@ -95,20 +106,23 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     smaller ones (large-star and small-star contraction), so a chain of n edges takes about
     log n rounds.  No vertex's neighbours are gathered: a step is a grouped minimum, stored,
     and a join of two plain tables, which adaptive execution splits where a vertex is hot.
+    A round's tables are removed once the next round's links are written.
     """
-    links = stored(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-                   .where("u <> v").distinct(), "links")
+    links, kept = _written(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                           .where("u <> v").distinct(), "links")
     size = None
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
-        large = stored(links.select(F.col("v").alias("u"), F.col("u").alias("v")).join(least, "u")
-                       .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "large")
-        least = stored(large.groupBy("u").agg(F.min("v").alias("m")), "least")
+        least, first = _written(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
+        large, second = _written(links.select(F.col("v").alias("u"), F.col("u").alias("v")).join(least, "u")
+                                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "large")
+        least, third = _written(large.groupBy("u").agg(F.min("v").alias("m")), "least")
         small = large.join(least, "u").select(
             F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
                               F.struct("u", F.col("m").alias("v")))).alias("e")).select("e.*")
-        links = stored(small.where("u <> v").distinct(), "links")
+        done = [kept, first, second, third]
+        links, kept = _written(small.where("u <> v").distinct(), "links")
+        _remove(links.sparkSession, done)
         # Stars are left when no vertex has two links and no centre has one itself.
         before, size = size, links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if size == before or not size[0]:
