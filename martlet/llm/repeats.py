@@ -83,9 +83,9 @@ def _signature(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndar
     return mixed(np.add.reduceat(terms, total[:-1]) + size.astype(np.uint64)) if len(size) else np.empty(0, np.uint64)
 
 
-def _scan(docs: DataFrame, length: int, shared=None, wanted=None) -> DataFrame:
-    """Keys of all passages; or the passages whose key may be ``shared``; or the bytes of those of them
-    whose hash, combined with the document, may be ``wanted``."""
+def _scan(docs: DataFrame, length: int, shared=None, wanted=None, marks=None) -> DataFrame:
+    """Keys of all passages; or the passages whose key may be ``shared``, of these only those whose hash may be
+    among ``marks`` if given; or the bytes of those whose hash, combined with the document, may be ``wanted``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -100,6 +100,9 @@ def _scan(docs: DataFrame, length: int, shared=None, wanted=None) -> DataFrame:
                 keep = may_hold(shared.value, key)
                 text, begin, count, key = text[keep], begin[keep], count[keep], key[keep]
                 mark = _signature(data, begin, count + length - 1)
+                if marks is not None:
+                    keep = may_hold(marks.value, mark)
+                    text, begin, count, key, mark = text[keep], begin[keep], count[keep], key[keep], mark[keep]
                 columns = {"key": key.view(np.int64), "mark": mark.view(np.int64), "doc": ids[0][text],
                            "text_id": ids[1][text], "a": begin - edges[text],
                            "b": begin - edges[text] + count + length - 1}
@@ -185,9 +188,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = docs.where("doc_id is not null and text is not null")
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(repeated_keys(_scan(whole, length)))
-    found = _scan(whole, length, shared)
-    distinct = stored(found.groupBy("key", "mark").agg(F.min("doc").alias("first"), F.max("doc").alias("last")),
-                      "passages")
+    distinct = stored(_scan(whole, length, shared).groupBy("key", "mark")
+                      .agg(F.min("doc").alias("first"), F.max("doc").alias("last")), "passages")
     # Equal passages are told by their hash; suffixes are sorted where different ones share a key.
     mixed_keys = (distinct.groupBy("key").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("last").alias("b"))
                   .where("n > 1 and a < b").select("key"))
@@ -196,7 +198,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     wanted = context.broadcast(key_table(firsts))
     shards = max(8, -(-firsts.count() // SHARD_PASSAGES))
     parts = _held_earlier(_scan(whole, length, shared, wanted).repartition(shards, "key"), length)
-    copies = (found.join(distinct.where("last > first").select("key", "mark", "first"), ["key", "mark"])
+    repeated = context.broadcast(key_table(distinct.where("last > first").select(F.col("mark").alias("key"))))
+    copies = (_scan(whole, length, shared, marks=repeated)
+              .join(distinct.where("last > first").select("key", "mark", "first"), ["key", "mark"])
               .where("doc > first").select("doc", "text_id", "a", "b"))
     covered = (copies.union(parts).groupBy(F.col("doc").alias("doc_id"), "text_id")
                .agg(F.collect_list(F.struct("a", "b")).alias("ranges")))
