@@ -874,3 +874,54 @@ FACT_ORDERS_FLOOR_DAYS_SQL = (
 
 REPORT_SQL["kpi_cards_date_range"] = KPI_CARDS_DATE_RANGE_SQL
 REPORT_SQL["fact_orders_floor_days"] = FACT_ORDERS_FLOOR_DAYS_SQL
+
+# Late orders by who lost the time: the seller before hand-over, or the carrier after it.
+LATE_DELIVERY_CAUSES_SQL = f"""{_F},
+d AS (SELECT order_id, MAX({_TS.format(c="shipping_limit_date")}) AS deadline FROM raw_order_items GROUP BY 1),
+c AS (SELECT f.customer_state, f.estimated_gap_days AS gap,
+             CASE WHEN h > deadline THEN 'seller' WHEN h <= deadline THEN 'carrier' ELSE 'unknown' END AS cause
+      FROM fact_orders f LEFT JOIN d USING (order_id)
+      LEFT JOIN (SELECT order_id, {_TS.format(c="order_delivered_carrier_date")} AS h FROM raw_orders) r USING (order_id)
+      WHERE f.on_time_flag = 0)
+SELECT customer_state, cause, COUNT(*) AS orders, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY customer_state) AS share,
+       AVG(gap) AS mean_gap_days
+FROM c GROUP BY 1, 2"""
+
+# Items and their orders by the distance between the zip prefixes of seller and customer.
+FREIGHT_BY_DISTANCE_SQL = f"""{_FI},
+g AS (SELECT geolocation_zip_code_prefix AS zip, AVG(geolocation_lat) AS lat, AVG(geolocation_lng) AS lng
+      FROM (SELECT DISTINCT * FROM raw_geolocation) GROUP BY 1),
+k AS (SELECT i.order_id, i.freight_value,
+             6371 * 2 * ASIN(SQRT(SIN(RADIANS(b.lat - a.lat) / 2) ** 2
+               + COS(RADIANS(a.lat)) * COS(RADIANS(b.lat)) * SIN(RADIANS(b.lng - a.lng) / 2) ** 2)) AS km
+      FROM fact_order_items i LEFT JOIN raw_sellers s ON s.seller_id = i.seller_id
+      LEFT JOIN raw_customers c ON c.customer_id = i.customer_id
+      LEFT JOIN g a ON a.zip = s.seller_zip_code_prefix LEFT JOIN g b ON b.zip = c.customer_zip_code_prefix),
+n AS (SELECT order_id, freight_value, CASE WHEN km >= 2000 THEN 2000 WHEN km >= 1000 THEN 1000 WHEN km >= 500 THEN 500
+                                           WHEN km >= 100 THEN 100 WHEN km >= 0 THEN 0 END AS from_km FROM k),
+o AS (SELECT from_km, COUNT(*) AS orders, AVG(delivered_days) AS days, AVG(on_time_flag) AS rate
+      FROM (SELECT DISTINCT from_km, order_id FROM n) JOIN fact_orders USING (order_id) GROUP BY 1)
+SELECT n.from_km, COUNT(*) AS items, AVG(n.freight_value) AS mean_freight, COALESCE(MAX(o.orders), 0) AS orders,
+       MAX(o.days) AS mean_delivered_days, MAX(o.rate) AS on_time_rate
+FROM n LEFT JOIN o ON o.from_km IS NOT DISTINCT FROM n.from_km GROUP BY 1"""
+
+# Words of bad and good reviews per category.
+COMPLAINT_WORDS_SQL = r"""WITH v AS (
+  SELECT DISTINCT review_id, order_id, review_score < 3 AS bad, list_distinct(list_transform(regexp_extract_all(
+           concat_ws(chr(10), review_comment_title, review_comment_message), '\p{L}[\p{L}\p{M}]*'), lambda w: lower(w))) AS words
+  FROM raw_reviews WHERE review_score IN (1, 2, 4, 5)),
+c AS (SELECT DISTINCT i.order_id, t.product_category_name_english AS category FROM raw_order_items i
+      LEFT JOIN raw_products p USING (product_id) LEFT JOIN raw_category_translation t USING (product_category_name)),
+j AS (SELECT category, review_id, order_id, bad, words FROM v JOIN c USING (order_id) WHERE len(words) > 0),
+a AS (SELECT category, COUNT(*) FILTER (bad) AS bad, COUNT(*) FILTER (NOT bad) AS good FROM j GROUP BY 1),
+w AS (SELECT category, word, COUNT(*) FILTER (bad) AS bad, COUNT(*) FILTER (NOT bad) AS good
+      FROM (SELECT category, bad, unnest(words) AS word FROM j) GROUP BY 1, 2)
+SELECT w.category, w.word, w.bad, w.good, w.bad / NULLIF(a.bad, 0), w.good / NULLIF(a.good, 0),
+       w.bad / NULLIF(a.bad, 0) - w.good / NULLIF(a.good, 0)
+FROM w JOIN a ON a.category IS NOT DISTINCT FROM w.category"""
+
+REPORT_SQL.update({
+    "late_delivery_causes": LATE_DELIVERY_CAUSES_SQL,
+    "freight_by_distance": FREIGHT_BY_DISTANCE_SQL,
+    "complaint_words": COMPLAINT_WORDS_SQL,
+})

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from martlet.functions import item_gmv
 from martlet.operators import analyses as A
+from martlet.operators import delivery as D
 from martlet.operators import marts as M
 from martlet.operators import metrics as K
 from martlet.operators import quality as Q
 from martlet.operators import reconciliation as C
+from martlet.operators import reviews as V
 from martlet.operators import rfm as R
 from martlet.operators import sellers as S
 from martlet.schemas import GRAIN_KEYS, PROFILE_KEYS
@@ -337,6 +339,22 @@ def reconcile_payments_with_gmv(spark: SparkSession, root: str) -> DataFrame:
     return C.reconcile_payments_with_gmv(orders, _sales(raw))
 
 
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    raw = load_tables(spark, root, ("raw_orders", "raw_order_items", "raw_customers"))
+    return D.late_delivery_causes(raw["raw_orders"], raw["raw_order_items"], raw["raw_customers"])
+
+
+def freight_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    raw = load_tables(spark, root, (*MEASURE_INPUTS, "raw_customers", "raw_sellers", "raw_geolocation"))
+    orders = M.order_measures(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"])
+    return D.freight_by_distance(raw["raw_order_items"], orders, raw["raw_customers"], raw["raw_sellers"],
+                                 raw["raw_geolocation"])
+
+
+def complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    return V.complaint_words(load_tables(spark, root, ("raw_reviews",))["raw_reviews"], product_items(spark, root))
+
+
 # ---- customers and RFM ------------------------------------------------------------------
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
