@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martlet.functions import item_gmv
 from martlet.operators import analyses as A
 from martlet.operators import delivery as D
+from martlet.operators import forecasts as P
 from martlet.operators import marts as M
 from martlet.operators import metrics as K
 from martlet.operators import quality as Q
@@ -355,6 +356,11 @@ def complaint_words(spark: SparkSession, root: str) -> DataFrame:
     return V.complaint_words(load_tables(spark, root, ("raw_reviews",))["raw_reviews"], product_items(spark, root))
 
 
+def forecast_category_demand(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return P.forecast_category_demand(P.monthly_demand(dated_product_items(spark, root)).checkpoint())
+
+
 # ---- customers and RFM ------------------------------------------------------------------
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
