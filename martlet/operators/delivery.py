@@ -1,11 +1,11 @@
-"""Why deliveries come late, and what distance does to them."""
+"""Why deliveries come late, which ones may, and what distance does to them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions import estimated_gap_days, on_time_flag, try_parse_timestamp
+from martlet.functions import estimated_gap_days, on_time_flag, try_parse_timestamp, whole_days
 from martlet.operators.marts import parsed_orders
 from martlet.operators.sizing import broadcast_if_bounded
 
@@ -84,3 +84,41 @@ def freight_by_distance(items: DataFrame, orders: DataFrame, customers: DataFram
                  F.try_divide(F.sum("freight").cast("double"), F.sum("freights").cast("double")).alias("mean_freight"),
                  F.count("known").alias("orders"), F.avg("delivered_days").alias("mean_delivered_days"),
                  F.avg("on_time_flag").alias("on_time_rate")))
+
+
+def _log_odds(chance: Column) -> Column:
+    return F.log(chance / (1 - chance))
+
+
+def late_delivery_risk(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame,
+                       last_days: int = 90, prior: int = 100) -> DataFrame:
+    """The chance that each order of the last ``last_days`` days of purchases arrives after its promised time.
+
+    Three things known at purchase count: the days promised, the route (states of the first item's seller and of
+    the customer) and that seller.  Each moves the log-odds by how its earlier orders differ from all earlier
+    ones; ``prior`` orders of the usual rate are added, so a rare route or seller moves them little.  Only orders purchased
+    before the window are learned from.  ``late`` is 1, 0 or, if a time is missing, NULL.
+    """
+    purchased, delivered, promised = ("order_purchase_timestamp", "order_delivered_customer_date",
+                                      "order_estimated_delivery_date")
+    first = items.groupBy("order_id").agg(F.min_by("seller_id", "order_item_id").alias("seller_id"))
+    known = (parsed_orders(orders).where(F.col(purchased).isNotNull())
+             .select("order_id", "customer_id", F.to_date(purchased).alias("order_purchase_date"),
+                     (1 - on_time_flag(delivered, promised)).cast("smallint").alias("late"),
+                     whole_days(purchased, promised).alias("days"))
+             .join(first, "order_id", "left")
+             .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+             .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+             .withColumn("route", F.concat("seller_state", F.lit(">"), "customer_state")))
+    end = orders.select(F.max(F.to_date(try_parse_timestamp(purchased)))).scalar()
+    start = F.date_sub(end, last_days - 1)
+    earlier = known.where((F.col("order_purchase_date") < start) & F.col("late").isNotNull())
+    usual = earlier.agg(((F.coalesce(F.sum("late"), F.lit(0)) + 1) / (F.count("late") + 2)).alias("usual")).scalar()
+    rated = known.where(F.col("order_purchase_date") >= start)
+    odds = _log_odds(usual)
+    for cause in ("days", "route", "seller_id"):
+        shifts = earlier.groupBy(cause).agg(F.sum("late").alias("n_late"), F.count("late").alias("n")).select(
+            cause, (_log_odds((F.col("n_late") + prior * usual) / (F.col("n") + prior)) - _log_odds(usual)).alias(f"{cause}_shift"))
+        rated = rated.join(shifts, cause, "left")
+        odds = odds + F.coalesce(f"{cause}_shift", F.lit(0.0))
+    return rated.select("order_id", "order_purchase_date", "late", (1 / (1 + F.exp(-odds))).alias("risk"))

@@ -345,6 +345,11 @@ def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
     return D.late_delivery_causes(raw["raw_orders"], raw["raw_order_items"], raw["raw_customers"])
 
 
+def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
+    raw = load_tables(spark, root, ("raw_orders", "raw_order_items", "raw_customers", "raw_sellers"))
+    return D.late_delivery_risk(raw["raw_orders"], raw["raw_order_items"], raw["raw_customers"], raw["raw_sellers"])
+
+
 def freight_by_distance(spark: SparkSession, root: str) -> DataFrame:
     raw = load_tables(spark, root, (*MEASURE_INPUTS, "raw_customers", "raw_sellers", "raw_geolocation"))
     orders = M.order_measures(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"])
