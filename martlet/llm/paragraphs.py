@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from martlet.llm.repeats import _least
 from martlet.llm.similarity import family_links, member_sets
-from martlet.llm.tables import connected_components, fresh_name, likely_among, quoted, read_table, stored
+from martlet.llm.tables import (Steps, connected_components, fresh_name, likely_among, likely_repeated, quoted,
+                                read_table, stored)
 from martlet.llm.words import SPACES, mixed, runs_of_texts, shingles, split_words
 
 SHORT_LINE = 20
@@ -173,20 +174,24 @@ def _windows(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "text_id", "text", "keys", "gone").mapInArrow(scan, WINDOW)
 
 
-def _repeated_passages(docs: DataFrame, lines: DataFrame, found: DataFrame) -> DataFrame:
+def _repeated_passages(docs: DataFrame, lines: DataFrame, found: DataFrame, steps: Steps) -> DataFrame:
     """Passages that several documents hold in what is left of them without the removed paragraphs of ``found``.
 
-    Passages may begin and end anywhere and span lines.  Only documents that share a key are read again."""
+    Passages may begin and end anywhere and span lines.  Only documents that share a key are read again.
+    The tables of ``steps``, which ``lines`` reads, are removed when their keys are stored."""
     own = ["doc_id", "text_id"]
     removed = found.where("removed")
     keys = stored(lines.join(removed.select(*own, "paragraph"), [*own, "paragraph"], "left_anti")
                   .select(*own, F.explode("passages").alias("key")).distinct(), "passage-keys")
+    steps.remove()
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
-    wanted = stored(keys.join(shared, "key").groupBy(*own).agg(F.collect_list("key").alias("keys")), "shared-keys")
     gone = removed.groupBy(*own).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
+    wanted = stored(keys.join(shared, "key").groupBy(*own).agg(F.collect_list("key").alias("keys"))
+                    .join(gone, own, "left"), "shared-keys")
     texts = (likely_among(docs, "doc_id", wanted.select("doc_id")).withColumn("text_id", F.xxhash64("text"))
-             .join(wanted.join(gone, own, "left"), own))
-    windows = stored(_windows(texts), "passages")
+             .join(wanted, own))
+    # Most passages that share a key with another document still differ from all others.
+    windows = likely_repeated(stored(_windows(texts), "passages"), "hash_a")
     first = (windows.groupBy("hash_a", "hash_b")
              .agg(F.min(F.struct("doc_id", "at", "paragraph")).alias("kept"), F.max("doc_id").alias("last_doc"))
              .where("kept.doc_id < last_doc"))
@@ -221,25 +226,28 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     one in 200 at the limit; every family of paragraphs they connect is then joined exactly.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
+    steps = Steps(docs.sparkSession)
     bands, rows = tuned_bands(percent / 100)
-    held = stored(_paragraph_table(docs, words, bands, rows)
-                  .withColumn("vertex", F.monotonically_increasing_id()), "paragraphs")
-    equal = stored(_equal(held), "equal-paragraphs")
-    keys = (held.join(equal.select("vertex"), "vertex", "left_semi").select("vertex", F.explode("bands").alias("key")))
+    held = steps.stored(_paragraph_table(docs, words, bands, rows)
+                        .withColumn("vertex", F.monotonically_increasing_id()), "paragraphs")
+    equal = steps.stored(_equal(held), "equal-paragraphs")
+    keys = (likely_repeated(held.select("vertex", F.explode("bands").alias("key")), "key")
+            .join(equal.select("vertex"), "vertex", "left_semi"))
     met = keys.withColumn("first", F.min("vertex").over(Window.partitionBy("key"))).where("vertex <> first")
     members = connected_components(met.select("vertex", "first").distinct(), "vertex", "first")
-    places = stored(members.join(held.select("vertex", "doc_id", "text_id", "start", "end"), "vertex"), "member-places")
+    places = steps.stored(members.join(held.select("vertex", "doc_id", "text_id", "start", "end"), "vertex"),
+                          "member-places")
     texts = (places.join(likely_among(docs, "doc_id", places.select("doc_id"))
                          .withColumn("text_id", F.xxhash64("text")), ["doc_id", "text_id"])
              .select("component", "vertex", F.expr("substring(text, start + 1, end - start)").alias("text")))
-    families = stored(member_sets(texts, words).dropDuplicates(["doc"]), "paragraph-sets")
+    families = steps.stored(member_sets(texts, words).dropDuplicates(["doc"]), "paragraph-sets")
     groups = connected_components(family_links(families, percent))
-    linked = stored(equal.join(groups, "vertex").select("hash_a", "hash_b", "component"), "linked-paragraphs")
-    blocks = stored(_judged(held.where("lines > 1"), linked), "repeated-blocks")
+    linked = steps.stored(equal.join(groups, "vertex").select("hash_a", "hash_b", "component"), "linked-paragraphs")
+    blocks = steps.stored(_judged(held.where("lines > 1"), linked), "repeated-blocks")
     gone = blocks.where("removed").select("doc_id", "text_id", F.col("paragraph").alias("block"))
     lines = held.where("lines = 1").join(gone, ["doc_id", "text_id", "block"], "left_anti")
     found = stored(blocks.union(_judged(lines, linked)), "repeated-paragraphs")
-    return found.union(_repeated_passages(docs, lines, found)).drop("text_id")
+    return found.union(_repeated_passages(docs, lines, found, steps)).drop("text_id")
 
 
 def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:

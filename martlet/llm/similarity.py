@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -283,17 +282,25 @@ def family_links(families: DataFrame, percent: int) -> DataFrame:
                 .select("component", "doc", "shingles", F.least("here", "other").alias("first"),
                         F.greatest("here", "other").alias("second")))
 
-    def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc", ignore_index=True)
-        if len(rows) < 2:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        family = _Family([np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent)
-        family.join(np.arange(len(rows)))
-        moved = family.root != np.arange(len(rows))
+    def join(rows: pa.Table) -> pa.Table:
         doc = rows["doc"].to_numpy()
-        return pd.DataFrame({"a": doc[moved], "b": doc[family.root[moved]]})
-
-    return meetings.groupBy("component", "first", "second").applyInPandas(join, "a long, b long")
+        order = np.argsort(doc, kind="stable")
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
+        if len(sets) == 2:  # most families are pairs
+            both = len(np.intersect1d(*sets, assume_unique=True))
+            linked = 100 * both >= percent * (len(sets[0]) + len(sets[1]) - both)
+            a, b = doc[order[1:]][:linked], doc[order[:1]][:linked]
+        elif len(sets) > 2:
+            family = _Family([sets[i] for i in order], percent)
+            family.join(np.arange(len(sets)))
+            moved = family.root != np.arange(len(sets))
+            a, b = doc[order][moved], doc[order][family.root[moved]]
+        else:
+            a = b = doc[:0]
+        return pa.table({"a": a, "b": b})
+
+    return (meetings.select("component", "first", "second", "doc", "shingles").groupBy("component", "first", "second")
+            .applyInArrow(join, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -34,6 +34,22 @@ def _remove(spark: SparkSession, paths: list[str]) -> None:
         place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
+class Steps:
+    """Tables that only the steps of one job read, to be removed once a later table holds what they led to."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, []
+
+    def stored(self, df: DataFrame, label: str) -> DataFrame:
+        df, path = _written(df, label)
+        self._paths.append(path)
+        return df
+
+    def remove(self) -> None:
+        _remove(self._spark, self._paths)
+        self._paths = []
+
+
 def fresh_name(df: DataFrame, stem: str) -> str:
     """A column name that ``df`` does not use yet."""
     return f"{stem}_{uuid.uuid4().hex[:8]}"
@@ -97,6 +113,17 @@ def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
+def likely_repeated(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` whose 64-bit hash ``name`` occurs twice or more, and few others, without shuffling whole rows."""
+    held = df.sparkSession.sparkContext.broadcast(repeated_keys(df.select(F.col(name).alias("key"))))
+
+    @F.arrow_udf("boolean")
+    def repeated(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_hold(held.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return df.where(repeated(name))
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Map every vertex of an undirected edge list to the smallest vertex it reaches.
 
