@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.tables import quoted, read_table, stored
+from martlet.llm.tables import fresh_name, quoted, read_table, stored
 
 
 def rendezvous_shard(key: Column, weights: list[float]) -> Column:
@@ -31,15 +31,18 @@ def number_within(df: DataFrame, group: str, name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in column ``name``.
 
     Rows are numbered within the partition that wrote them and moved up by the
-    rows of earlier partitions, so a large group is spread over many tasks.
+    rows of earlier partitions, so a large group is spread over many tasks.  Each row's
+    place is stored first, so a task that runs again gives the same numbers.
     """
-    held = stored(df.withColumn("part", F.spark_partition_id()), "numbered")
-    per_part = held.groupBy(group, "part").agg(F.count("*").alias("n"))
-    before = per_part.select(group, "part", (F.sum("n").over(
-        Window.partitionBy(group).orderBy("part")) - F.col("n")).alias("before"))
-    nth = F.row_number().over(Window.partitionBy(group, "part").orderBy(F.lit(0))) - 1
-    return (held.withColumn(name, nth).join(before, [group, "part"])
-            .withColumn(name, (F.col(name) + F.col("before")).cast("long")).drop("part", "before"))
+    place, part, before = (fresh_name(df, stem) for stem in ("place", "part", "before"))
+    held = (stored(df.withColumn(place, F.monotonically_increasing_id()), "numbered")
+            .withColumn(part, F.shiftright(place, 33)))
+    earlier = Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (held.groupBy(group, part).agg(F.count("*").alias(before))
+              .withColumn(before, F.coalesce(F.sum(before).over(earlier), F.lit(0))))
+    nth = F.row_number().over(Window.partitionBy(group, part).orderBy(place)) - 1
+    return (held.withColumn(name, nth).join(starts, [group, part])
+            .withColumn(name, (F.col(name) + F.col(before)).cast("long")).drop(place, part, before))
 
 
 def sharded_corpus(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
