@@ -258,16 +258,60 @@ class _Family:
                     self.root[self.root == high] = low
 
 
+def _single_shingles(families: DataFrame) -> DataFrame:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _LEAF):
+                rows = batch.slice(first, _LEAF)
+                sets = [np.frombuffer(s.as_buffer(), np.int64) for s in rows.column(3)]
+                owner = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+                yield pa.RecordBatch.from_pydict(
+                    {name: rows.column(i).take(owner) for i, name in enumerate(("component", "doc", "size"))}
+                    | {"shingle": np.concatenate(sets)})
+
+    return families.select("component", "doc", "size", "shingles").mapInArrow(
+        scan, "component long, doc long, size long, shingle long")
+
+
+def families_by_rare_shingles(families: DataFrame, percent: int) -> DataFrame:
+    """Cut families into smaller ones without parting linked documents; those that can't link are left out.
+
+    Of a set of n shingles, a linked one lacks ``percent`` % at most.  With all shingles in one order, both
+    sets then share one of their first n - ceil(percent n / 100) + 1.  The rarest come first, so a
+    passage that many documents quote brings none of them together unless little else is in them.
+    """
+    single = _single_shingles(families)
+    times = single.groupBy("component", "shingle").agg(F.count("*").alias("times"))
+    rarest = Window.partitionBy("component", "doc").orderBy("times", "shingle")
+    met = (single.join(times, ["component", "shingle"]).withColumn("place", F.row_number().over(rarest))
+           .where(f"times > 1 and place <= size - ceil({percent} * size / 100) + 1")
+           .withColumn("first", F.min("doc").over(Window.partitionBy("component", "shingle"))))
+    parted = stored(connected_components(met.where("doc <> first").select("doc", "first").distinct(), "doc", "first"),
+                    "parted-families")
+    return families.drop("component").join(parted.withColumnRenamed("vertex", "doc"), "doc")
+
+
+def _family_weights(families: DataFrame) -> DataFrame:
+    return stored(families.groupBy("component").agg(
+        F.greatest(F.ceil(F.sum("size") / CELL_SHINGLES), F.ceil(F.count("*") / CELL_DOCUMENTS))
+        .cast("int").alias("parts")), "families")
+
+
 def family_links(families: DataFrame, percent: int) -> DataFrame:
     """Links between members of a family, enough to connect all that its links connect.
 
-    A family of many documents or shingles is cut into cells by distance to its pivot, its smallest document,
+    Families too large for one task are first parted by their rare shingles.  One that is still large
+    is cut into cells by distance to its pivot, its smallest document,
     in steps of the reach r, and by hash.  Cells whose distances lie more than r apart are never
     compared, and a task gets two cells at most.
     """
-    weights = stored(families.groupBy("component").agg(
-        F.greatest(F.ceil(F.sum("size") / CELL_SHINGLES), F.ceil(F.count("*") / CELL_DOCUMENTS))
-        .cast("int").alias("parts")), "families")
+    families = families.select("component", "doc", "size", "shingles")
+    weights = _family_weights(families)
+    large = weights.where("parts > 1").select("component")
+    if not large.isEmpty():
+        parted = families_by_rare_shingles(families.join(large, "component", "left_semi"), percent)
+        families = stored(families.join(large, "component", "left_anti").unionByName(parted), "parted-sets")
+        weights = _family_weights(families)
     pivots = stored(families.where("doc = component").dropDuplicates(["component"])
                     .join(weights.where("parts > 1"), "component")
                     .select("component", F.col("shingles").alias("pivot")), "pivots")
