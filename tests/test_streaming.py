@@ -93,6 +93,16 @@ def test_payment_totals_resume_without_double_counting(spark, scratch):
         k: (v["payment_rows"], v["payment_value_total"]) for k, v in got.items()}
 
 
+def test_payment_totals_are_written_once_for_many_files(spark, scratch):
+    source, state = os.path.join(scratch, "pay"), os.path.join(scratch, "state")
+    for i in range(3):
+        _drop(spark, source, "raw_order_payments", edge_data.PAYMENTS[:2] + [(None, *edge_data.PAYMENTS[0][1:])], i)
+    totals = maintain_payment_totals(spark, source, state)
+    assert len([f for f in os.listdir(os.path.join(state, "payment_totals")) if f.startswith("run=")]) == 1
+    assert sum(r["payment_rows"] for r in totals.collect()) == 9
+    assert totals.where("order_id is null").count() == 1
+
+
 def test_interrupted_refresh_is_repeated(spark, scratch):
     base = os.path.join(scratch, "in")
     names = ("raw_orders", "raw_order_payments", "raw_order_items", "raw_customers")
