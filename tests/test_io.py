@@ -4,11 +4,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from martlet.plans import jobs, reports
 from martlet.schemas import MART_SCHEMAS, RAW_SCHEMAS
 from martlet.sources.raw import csv_scan
-from martlet.sources.sinks import csv_read_back
+from martlet.sources.sinks import append_with_key_check, csv_read_back
 from tests import edge_data
 
 
@@ -86,6 +87,21 @@ def test_append_refuses_overlap(spark, scratch, edge_root):
     assert spark.read.parquet(table).count() == 7
 
 
+def test_append_works_rows_out_once(spark, scratch):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(order_id):
+        worked_out.add(1)
+        return order_id
+
+    ids = spark.range(20).select(F.udf(count, "string")(F.col("id").cast("string")).alias("order_id"))
+    schema = StructType([StructField("order_id", StringType())])
+    table = os.path.join(scratch, "ids")
+    append_with_key_check(spark, ids, table, ["order_id"], schema)
+    assert worked_out.value == 20 and spark.read.parquet(table).count() == 20
+    assert os.listdir(scratch) == ["ids"]
+
+
 def test_rerun_replaces_partial_output(spark, scratch, edge_root):
     out = os.path.join(scratch, "marts")
     partial = reports.item_fact(spark, edge_root).where(F.col("order_id") == "o1")
