@@ -16,7 +16,7 @@ from martlet.llm.repeats import _least
 from martlet.llm.similarity import family_links, member_sets
 from martlet.llm.tables import (Steps, connected_components, fresh_name, likely_among, likely_repeated, quoted,
                                 read_table, stored)
-from martlet.llm.words import SPACES, mixed, runs_of_texts, shingles, split_words
+from martlet.llm.words import SHORT_RUN, SPACES, mixed, runs_of_texts, shingles, split_words
 
 SHORT_LINE = 20
 PASSAGE = 50
@@ -67,7 +67,7 @@ def _paragraph_table(docs: DataFrame, words: int, bands: int, rows: int) -> Data
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for run in runs_of_texts(batch.column(2)):
+            for run in runs_of_texts(batch.column(2), SHORT_RUN):
                 ids = [batch.column(i).slice(done, len(run)) for i in (0, 1)]
                 done += len(run)
                 lines, place = [], []

@@ -6,8 +6,10 @@ All texts and personal data here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martlet.llm import (decontamination, packing, paragraphs, private_data, quality, sharding, similarity,
@@ -207,3 +209,24 @@ def test_empty_tables(spark):
     pieces = packing.token_pieces(none, default_tokenizer(BYTE_VOCABULARY), 64)
     assert packing.pack_best_fit(pieces, 64).count() == 0
     assert private_data.mask_private_data(none).count() == 0
+
+
+class Direct:
+    """Stands for a table and hands back the function that its batches would go through."""
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, function, schema):
+        return function
+
+
+def test_paragraphs_of_many_texts_take_little_memory(spark):
+    text = prose(random.Random(8), 20_000)
+    batch = pa.record_batch({"doc_id": range(40), "text_id": range(40), "text": [text] * 40})
+    scan = paragraphs._paragraph_table(Direct(), 5, *paragraphs.tuned_bands(0.8))
+    tracemalloc.start()
+    assert sum(len(rows) for rows in scan(iter([batch]))) == 40
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
