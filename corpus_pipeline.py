@@ -16,6 +16,8 @@ from martlet.llm.tables import read_table, stored
 from martlet.llm.tokens import BYTE_VOCABULARY, default_tokenizer
 
 SEQUENCE_LENGTH = 1024
+# The workers also hold what earlier stages left, and the pieces move with all their ids.
+REMEMBERED_WORDS = 100_000
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,7 +43,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode the texts and pack them into sequences of 1,024 tokens."""
     pieces = packing.token_pieces(docs, default_tokenizer(BYTE_VOCABULARY), SEQUENCE_LENGTH,
-                                  specials_as_text=True)
+                                  specials_as_text=True, remembered=REMEMBERED_WORDS)
     return packing.pack_best_fit(pieces, SEQUENCE_LENGTH)
 
 

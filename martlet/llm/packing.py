@@ -146,16 +146,17 @@ def pack_best_fit(pieces: DataFrame, capacity: int, length_col: str = "length")
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, *, end_id: int = 2,
                  keeps_spaces: bool = True, specials_as_text: bool = False, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", remembered: int = REMEMBERED) -> DataFrame:
     """Encode whole texts, end each with ``end_id`` and cut only those longer than ``capacity``.
 
     The first piece of a cut document takes the remainder, the others are full.
     ``specials_as_text`` keeps texts from spelling special tokens.  NULL and empty texts hold the end id alone.  ``ids`` are 32-bit little-endian.
+    Every Python worker keeps the ids of about ``remembered`` words, also while later stages run; fewer take less memory and more time.
     """
     definition = read_definition(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.shared(definition, keeps_spaces, REMEMBERED, specials_as_text)
+        encoder = WordEncoder.shared(definition, keeps_spaces, remembered, specials_as_text)
         for batch in batches:
             done = 0
             for texts in runs_of_texts(batch.column(1), SHORT_RUN):

@@ -230,3 +230,13 @@ def test_paragraphs_of_many_texts_take_little_memory(spark):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 60 << 20
+
+
+def test_tokenizing_remembers_a_bounded_number_of_words():
+    rng = random.Random(9)
+    texts = [prose(rng, 100_000) for _ in range(4)]
+    cut = packing.token_pieces(Direct(), default_tokenizer(BYTE_VOCABULARY), 1024, remembered=1_001)
+    held = set(WordEncoder._by_definition)
+    assert sum(len(rows) for rows in cut(iter([pa.record_batch({"doc_id": range(4), "text": texts})]))) > 4
+    (encoder,) = [WordEncoder._by_definition[k] for k in set(WordEncoder._by_definition) - held]
+    assert len(encoder.index) <= len(set(texts[3].split())) + 1
