@@ -1,14 +1,15 @@
 """Updates, comparisons and balances of the facts, on rows worked out by hand."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal as D
 
 import pytest
 
-from martlet.operators import analyses, reconciliation, sellers
+from martlet.operators import analyses, marts, reconciliation, sellers
 from martlet.operators.quality import GateError
 from martlet.plans import dashboard, jobs, reports
+from martlet.schemas import REQUIRED_TABLES
 from martlet.sources.raw import load_tables
 from tests import edge_data
 
@@ -107,3 +108,13 @@ def test_dashboard_tables_change_together(spark, scratch, root):
     with pytest.raises(GateError):
         dashboard.refresh_dashboard_tables(spark, bad, out)
     assert {name: _set(spark.read.parquet(os.path.join(out, name))) for name in names} == before
+
+
+def test_item_fact_from_the_stored_order_fact(spark, root):
+    raw = load_tables(spark, root, REQUIRED_TABLES)
+    lookups = raw["raw_products"], raw["raw_category_translation"]
+    orders = marts.fact_orders(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"], raw["raw_customers"])
+    built = marts.fact_order_items(raw["raw_order_items"], raw["raw_orders"], raw["raw_customers"], *lookups)
+    stored = marts.fact_order_items_of_stored(raw["raw_order_items"], orders, *lookups)
+    assert stored.schema == built.schema
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, built.collect()))
