@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.metrics import TOTAL
@@ -35,12 +35,19 @@ def compare_builds(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return pairs.agg(*measures).select(F.inline(F.array(*rows)))
 
 
+def _digest(columns: list[str]) -> Column:
+    """SHA-256 of a row of plain values.  Every value is written after its length, so no two rows are spelled alike."""
+    texts = [F.col(c).cast("string") for c in columns]
+    spelled = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*spelled), 256))
+
+
 def row_changes(stored: DataFrame, merged: DataFrame, key: str) -> DataFrame:
     """``key`` and ``change`` ('inserted' or 'updated') of the rows of ``merged`` that are not in
-    ``stored`` just so; NULL equals NULL."""
+    ``stored`` just so; NULL equals NULL.  Only keys and digests of the rows are shuffled."""
     names = merged.columns
-    before = stored.select(F.col(key).alias("_stored_key"), F.struct(*names).alias("_before"))
-    now = merged.select(F.col(key), F.struct(*names).alias("_now"))
+    before = stored.select(F.col(key).alias("_stored_key"), _digest(names).alias("_before"))
+    now = merged.select(F.col(key), _digest(names).alias("_now"))
     joined = now.join(before, F.col(key).eqNullSafe(F.col("_stored_key")), "left")
     return (joined.where(~F.col("_before").eqNullSafe(F.col("_now")))
             .select(key, F.when(F.col("_before").isNull(), "inserted").otherwise("updated").alias("change")))

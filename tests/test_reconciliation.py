@@ -110,6 +110,17 @@ def test_dashboard_tables_change_together(spark, scratch, root):
     assert {name: _set(spark.read.parquet(os.path.join(out, name))) for name in names} == before
 
 
+def test_changes_are_found_by_digests(spark):
+    schema = "id string, a string, b string, at timestamp_ntz"
+    moment = datetime(2020, 1, 1, microsecond=1)
+    old = spark.createDataFrame([("1", "ab", None, None), ("2", "a", "bc", None), ("3", "", "-", None), ("4", "x", "y", moment)], schema)
+    new = spark.createDataFrame([("1", None, "ab", None), ("2", "ab", "c", None), ("3", None, "-", None), ("4", "x", "y", moment),
+                                 ("5", None, None, None)], schema)
+    changes = reconciliation.row_changes(old, new, "id")
+    assert _set(changes) == {("1", "updated"), ("2", "updated"), ("3", "updated"), ("5", "inserted")}
+    assert "struct(" not in changes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_item_fact_from_the_stored_order_fact(spark, root):
     raw = load_tables(spark, root, REQUIRED_TABLES)
     lookups = raw["raw_products"], raw["raw_category_translation"]
