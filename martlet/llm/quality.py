@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.tables import fresh_name, quoted, read_table
-from martlet.llm.words import SPACES, runs_of_texts, split_words, text_bytes
+from martlet.llm.words import SHORT_RUN, SPACES, runs_of_texts, split_words, text_bytes
 
 BUCKETS = 4096
 STRUCTURE = ("constant-length", "words", "word length", "letters", "digits", "capitals", "marks",
@@ -135,6 +135,20 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def _prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label and features of every text, a short run of texts at a time."""
+    for batch in batches:
+        done, lengths = 0, _numbers(batch.column(1))
+        for run in runs_of_texts(batch.column(0), SHORT_RUN):
+            rows = features(run, lengths[done: done + len(run)])
+            cut = rows.edges.astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "label": batch.column(2).slice(done, len(run)),
+                "feature": pa.ListArray.from_arrays(pa.array(cut), pa.array(rows.feature.astype(np.int32))),
+                "value": pa.ListArray.from_arrays(pa.array(cut), pa.array(rows.value.astype(np.float32)))})
+            done += len(run)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
                 sample: int = 8000) -> FactorisationMachine:
     """Fit on at most ``sample`` labelled documents outside the held-out fifth.
@@ -149,18 +163,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
               .groupBy("doc_id").agg((F.avg("label") > 0.5).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
 
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = features(batch.column(0), _numbers(batch.column(1)))
-            cut = rows.edges.astype(np.int32)
-            yield pa.RecordBatch.from_pydict({
-                "label": batch.column(2),
-                "feature": pa.ListArray.from_arrays(pa.array(cut), pa.array(rows.feature.astype(np.int32))),
-                "value": pa.ListArray.from_arrays(pa.array(cut), pa.array(rows.value.astype(np.float32)))})
-
     table = (docs.select("doc_id", "text", "n_chars").join(F.broadcast(chosen), "doc_id")
              .select("text", F.col("n_chars").cast("double"), "label").limit(sample)
-             .mapInArrow(prepare, "label int, feature array<int>, value array<float>").toArrow().combine_chunks())
+             .mapInArrow(_prepared, "label int, feature array<int>, value array<float>").toArrow().combine_chunks())
     machine = FactorisationMachine()
     if not len(table):
         return machine
@@ -181,7 +186,7 @@ def quality_score(machine: FactorisationMachine, text: Column, stated_length: Co
     @F.arrow_udf("double")
     def score(texts: pa.Array, stated: pa.Array) -> pa.Array:
         out, done, lengths = [np.empty(0)], 0, _numbers(stated)
-        for run in runs_of_texts(texts):
+        for run in runs_of_texts(texts, SHORT_RUN):
             out.append(machine.score(features(run, lengths[done: done + len(run)])))
             done += len(run)
         return pa.array(np.concatenate(out))

@@ -232,6 +232,17 @@ def test_paragraphs_of_many_texts_take_little_memory(spark):
     assert peak < 60 << 20
 
 
+def test_preparing_quality_features_takes_little_memory():
+    texts = [prose(random.Random(i), 20_000) for i in range(5)] * 24
+    batch = pa.RecordBatch.from_pydict({"text": texts, "n_chars": [float(len(t)) for t in texts],
+                                        "label": pa.array([0, 1] * 60, pa.int32())})
+    tracemalloc.start()
+    assert sum(len(rows) for rows in quality._prepared(iter([batch]))) == 120
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
+
+
 def test_tokenizing_remembers_a_bounded_number_of_words():
     rng = random.Random(9)
     texts = [prose(rng, 100_000) for _ in range(4)]
