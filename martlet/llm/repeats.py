@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.suffix_order import smallest_owners
-from martlet.llm.tables import key_table, may_hold, read_table, repeated_keys, stored
+from martlet.llm.tables import Steps, key_table, may_be_among, may_hold, read_table, repeated_keys, stored
 from martlet.llm.words import mixed, runs_of_texts, text_bytes
 
 LENGTH = 50
@@ -154,24 +155,34 @@ def _held_earlier(rows: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(sort, "doc long, text_id int, a long, b long")
 
 
+_LEFT = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+
+
 def _without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    rows = []
-    for text, own in zip(texts, ranges):
-        data = (text.as_py() or "").encode()
-        kept, end, removed, spans = [], 0, 0, 0
-        merged: list[list[int]] = []
-        for a, b in sorted((r["a"], r["b"]) for r in own.as_py() or ()):
-            if merged and a <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], b)
-            else:
-                merged.append([a, b])
-        for a, b in merged:
-            kept.append(data[end:a])
-            end, removed, spans = b, removed + b - a, spans + 1
-        kept.append(data[end:])
-        rows.append({"n_bytes": len(data), "n_removed": removed, "n_spans": spans, "kept": b"".join(kept)})
-    return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                                     ("kept", pa.binary())]))
+    """What is left of every text without its byte ranges, which may overlap and be NULL."""
+    parts, done = [pa.array([], _LEFT)], 0
+    for run in runs_of_texts(texts):
+        data, edges = text_bytes(run)
+        own, size = ranges.slice(done, len(run)), np.diff(edges)
+        done += len(run)
+        text = np.repeat(np.arange(len(run)), pc.fill_null(own.value_lengths(), 0).to_numpy(zero_copy_only=False))
+        a, b = (edges[text] + np.minimum(column.to_numpy(), size[text]) for column in own.flatten().flatten())
+        order = np.lexsort((a, text))
+        text, a, b = text[order], a[order], np.maximum.accumulate(b[order])
+        # A range that begins where an earlier one of its text ends, or before, goes on with it.
+        new = np.ones(len(a) + 1, bool)
+        new[1:-1] = (a[1:] > b[:-1]) | (text[1:] != text[:-1])
+        text, a, b = text[new[:-1]], a[new[:-1]], b[new[1:]]
+        change = np.zeros(len(data) + 1, np.int8)
+        change[a] += 1
+        change[b] -= 1
+        removed = np.bincount(text, b - a, len(run)).astype(np.int64)
+        cut = np.concatenate([[0], np.cumsum(size - removed)]).astype(np.int32)
+        kept = data[np.cumsum(change[:-1], dtype=np.int8) == 0]
+        parts.append(pa.StructArray.from_arrays([
+            pa.array(size), pa.array(removed), pa.array(np.bincount(text, minlength=len(run))),
+            pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(cut), pa.py_buffer(kept)])], fields=list(_LEFT)))
+    return pa.concat_arrays(parts)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -186,15 +197,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"length must be at least {_PIECE + 8}")
     docs = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_id"), "text")
     whole = docs.where("doc_id is not null and text is not null")
-    context = docs.sparkSession.sparkContext
+    context, steps = docs.sparkSession.sparkContext, Steps(docs.sparkSession)
     shared = context.broadcast(repeated_keys(_scan(whole, length)))
-    distinct = stored(_scan(whole, length, shared).groupBy("key", "mark")
-                      .agg(F.min("doc").alias("first"), F.max("doc").alias("last")), "passages")
+    distinct = steps.stored(_scan(whole, length, shared).groupBy("key", "mark")
+                            .agg(F.min("doc").alias("first"), F.max("doc").alias("last")), "passages")
     # Equal passages are told by their hash; suffixes are sorted where different ones share a key.
     mixed_keys = (distinct.groupBy("key").agg(F.count("*").alias("n"), F.min("first").alias("a"), F.max("last").alias("b"))
                   .where("n > 1 and a < b").select("key"))
-    firsts = stored(distinct.join(mixed_keys, "key", "left_semi")
-                    .select(F.col("mark").bitwiseXOR(F.col("first")).alias("key")), "first-passages")
+    firsts = steps.stored(distinct.join(mixed_keys, "key", "left_semi")
+                          .select(F.col("mark").bitwiseXOR(F.col("first")).alias("key")), "first-passages")
     wanted = context.broadcast(key_table(firsts))
     shards = max(8, -(-firsts.count() // SHARD_PASSAGES))
     parts = _held_earlier(_scan(whole, length, shared, wanted).repartition(shards, "key"), length)
@@ -202,11 +213,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     copies = (_scan(whole, length, shared, marks=repeated)
               .join(distinct.where("last > first").select("key", "mark", "first"), ["key", "mark"])
               .where("doc > first").select("doc", "text_id", "a", "b"))
-    covered = (copies.union(parts).groupBy(F.col("doc").alias("doc_id"), "text_id")
-               .agg(F.collect_list(F.struct("a", "b")).alias("ranges")))
+    covered = stored(copies.union(parts).groupBy(F.col("doc").alias("doc_id"), "text_id")
+                     .agg(F.collect_list(F.struct("a", "b")).alias("ranges")), "covered-ranges")
+    steps.remove()
+    # Texts without a range stay where they are: only the others move to meet theirs.
+    some = may_be_among(F.col("doc_id"), covered.select("doc_id"))
+    rows = (docs.where(some).join(covered, ["doc_id", "text_id"], "left").select("doc_id", "text", "ranges")
+            .union(docs.where(~some).select("doc_id", "text", F.lit(None).cast(covered.schema["ranges"].dataType))))
     without = F.arrow_udf(_without, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
-    return (docs.join(covered, ["doc_id", "text_id"], "left")
-            .select("doc_id", without("text", "ranges").alias("left_over")).select("doc_id", "left_over.*"))
+    return rows.select("doc_id", without("text", "ranges").alias("left_over")).select("doc_id", "left_over.*")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

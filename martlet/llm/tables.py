@@ -67,7 +67,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def likely_among(df: DataFrame, id_col: str, ids: DataFrame, bits: int = 1 << 24) -> DataFrame:
     """The rows of ``df`` whose id may be in ``ids``, and few others, without a shuffle.
 
-    For use before a join with few of the rows: it looks up a hash of the id in a table of
+    For use before a join with few of the rows."""
+    return df.where(may_be_among(quoted(id_col), ids, bits))
+
+
+def may_be_among(id_column: Column, ids: DataFrame, bits: int = 1 << 24) -> Column:
+    """Whether an id may be in ``ids``: true for all that are, and for few others.
+
+    It looks up a hash of the id in a table of
     ``bits`` bits (2 MB), so no row of ``ids`` is missed however many there are."""
     def bit(column: Column) -> Column:
         return F.pmod(F.xxhash64(column.cast("long")), F.lit(bits))
@@ -76,14 +83,14 @@ def likely_among(df: DataFrame, id_col: str, ids: DataFrame, bits: int = 1 << 24
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("mask")).toArrow())
     table = np.zeros(bits // 64, np.int64)
     table[words["word"].to_numpy()] = words["mask"].to_numpy()
-    held = df.sparkSession.sparkContext.broadcast(table)
+    held = ids.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("boolean")
     def among(places: pa.Array) -> pa.Array:
         place = places.to_numpy(zero_copy_only=False)
         return pa.array((held.value[place // 64] >> (place % 64)) & 1 == 1)
 
-    return df.where(among(bit(quoted(id_col))))
+    return among(bit(id_column))
 
 
 def repeated_keys(keys: DataFrame, most_bits: int = 1 << 28) -> np.ndarray:
@@ -92,8 +99,11 @@ def repeated_keys(keys: DataFrame, most_bits: int = 1 << 28) -> np.ndarray:
     Keys are counted by 48 of their bits.  The table grows with the repeated keys up to 32 MB; beyond
     that it lets more single keys pass, and still every repeated one."""
     cut = F.col("key").bitwiseAND(F.lit((1 << 48) - 1)).alias("key")
-    twice = stored(keys.select(cut).groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
-    return key_table(twice, most_bits)
+    steps = Steps(keys.sparkSession)
+    table = key_table(steps.stored(keys.select(cut).groupBy("key").count().where("count > 1").select("key"),
+                                   "repeated-keys"), most_bits)
+    steps.remove()
+    return table
 
 
 def key_table(keys: DataFrame, most_bits: int = 1 << 28) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Removal of repeated strings against plain Python.  All texts are made up for the tests."""
 
+import os
 import random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 
 from martlet.llm import repeats
 from martlet.llm.suffix_order import smallest_owners, suffix_order
+from martlet.session import checkpoint_dir
 
 DOCS = "doc_id long, text string, lang string, ranges int, out string"
 
@@ -52,6 +54,14 @@ def test_removes_what_earlier_documents_hold(spark, monkeypatch, block):
     assert sorted(((*r[:4], bytes(r[4])) for r in got), key=order) == sorted(plain(rows), key=order)
 
 
+def test_only_covered_ranges_stay_stored(spark):
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    docs = spark.createDataFrame([(d, t, "en", 1, "x") for d, t in sample()], DOCS)
+    assert repeats.remove_repeats(docs).count() == len(sample())
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before] == ["covered-ranges"]
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
 
