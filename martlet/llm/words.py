@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -40,13 +42,24 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
+def return_freed_memory() -> None:
+    """Hand freed memory back to the system, where the C library can (glibc).
+
+    It otherwise stays with a Python worker, which lives on through later steps."""
+    if os.name == "posix":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+
 def runs_of_texts(texts: pa.Array, most: int = 1 << 22) -> Iterator[pa.Array]:
-    """Slices of about ``most`` bytes; a longer text is a slice of its own."""
+    """Slices of about ``most`` bytes; a longer text is a slice of its own.  What their use freed is handed back at the end."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     group = (np.cumsum(sizes) - sizes) // most
     edges = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(texts)]]) if len(texts) else [0]
     for a, b in zip(edges[:-1], edges[1:]):
         yield texts.slice(int(a), int(b - a))
+    return_freed_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

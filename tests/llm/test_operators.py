@@ -16,6 +16,7 @@ from martlet.llm import (decontamination, packing, paragraphs, private_data, qua
                          simple8b, token_files, top_scores)
 from martlet.llm.tables import connected_components
 from martlet.llm.tokens import BYTE_VOCABULARY, WORD_VOCABULARY, WordEncoder, default_tokenizer, read_definition
+from martlet.llm.words import runs_of_texts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = ["", None, " ", "  a  b ", "a\n\nb c\n", "it's 'tis, x", "naïve İstanbul ΑΣ ς", "\x00 a b", "漢字 かな",
@@ -251,3 +252,16 @@ def test_tokenizing_remembers_a_bounded_number_of_words():
     assert sum(len(rows) for rows in cut(iter([pa.record_batch({"doc_id": range(4), "text": texts})]))) > 4
     (encoder,) = [WordEncoder._by_definition[k] for k in set(WordEncoder._by_definition) - held]
     assert len(encoder.index) <= len(set(texts[3].split())) + 1
+
+
+def test_freed_memory_is_returned_after_a_batch():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    blocks = [np.ones(12_000) for _ in range(2_000)]
+    kept = blocks[::100]  # the C library can't shrink its heap by itself below these
+    del blocks
+    before = resident()
+    assert len(list(runs_of_texts(pa.array(["a"])))) == 1
+    assert resident() < before - 100 and len(kept) == 20
