@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from martlet.llm.repeats import _least
 from martlet.llm.similarity import family_links, member_sets
-from martlet.llm.tables import (Steps, connected_components, fresh_name, likely_among, likely_repeated, quoted,
-                                read_table, stored)
+from martlet.llm.tables import (Steps, connected_components, fresh_name, likely_among, likely_matching,
+                                likely_repeated, quoted, read_table, stored, without_matches)
 from martlet.llm.words import SHORT_RUN, SPACES, mixed, runs_of_texts, shingles, split_words
 
 SHORT_LINE = 20
@@ -140,7 +140,8 @@ def _judged(held: DataFrame, linked: DataFrame) -> DataFrame:
         .where("kept.doc_id <> last_doc"), "clusters")
     kept = stored(named.select("hash_a", "hash_b", "component").join(clusters, "component")
                   .select("hash_a", "hash_b", "kept"), "kept-paragraphs")
-    return held.join(kept, ["hash_a", "hash_b"]).select(
+    equal = ["hash_a", "hash_b"]
+    return held.where(likely_matching(held, kept, equal)).join(kept, equal).select(
         "doc_id", "text_id", "paragraph", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"),
         F.col("kept.paragraph").alias("kept_paragraph"), (F.col("vertex") != F.col("kept.vertex")).alias("removed"))
 
@@ -181,12 +182,13 @@ def _repeated_passages(docs: DataFrame, lines: DataFrame, found: DataFrame, step
     The tables of ``steps``, which ``lines`` reads, are removed when their keys are stored."""
     own = ["doc_id", "text_id"]
     removed = found.where("removed")
-    keys = stored(lines.join(removed.select(*own, "paragraph"), [*own, "paragraph"], "left_anti")
-                  .select(*own, F.explode("passages").alias("key")).distinct(), "passage-keys")
+    keys = stored(without_matches(lines.select(*own, "paragraph", "passages"), removed.select(*own, "paragraph"),
+                                  [*own, "paragraph"])
+                  .select(*own, F.explode(F.array_distinct("passages")).alias("key")), "passage-keys")
     steps.remove()
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
     gone = removed.groupBy(*own).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
-    wanted = stored(keys.join(shared, "key").groupBy(*own).agg(F.collect_list("key").alias("keys"))
+    wanted = stored(keys.join(shared, "key").groupBy(*own).agg(F.collect_set("key").alias("keys"))
                     .join(gone, own, "left"), "shared-keys")
     texts = (likely_among(docs, "doc_id", wanted.select("doc_id")).withColumn("text_id", F.xxhash64("text"))
              .join(wanted, own))
@@ -231,8 +233,9 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     held = steps.stored(_paragraph_table(docs, words, bands, rows)
                         .withColumn("vertex", F.monotonically_increasing_id()), "paragraphs")
     equal = steps.stored(_equal(held), "equal-paragraphs")
-    keys = (likely_repeated(held.select("vertex", F.explode("bands").alias("key")), "key")
-            .join(equal.select("vertex"), "vertex", "left_semi"))
+    copies = steps.stored(held.select("vertex").join(equal.select("vertex"), "vertex", "left_anti"), "copies")
+    keys = without_matches(likely_repeated(held.select("vertex", F.explode("bands").alias("key")), "key"),
+                           copies, ["vertex"])
     met = keys.withColumn("first", F.min("vertex").over(Window.partitionBy("key"))).where("vertex <> first")
     members = connected_components(met.select("vertex", "first").distinct(), "vertex", "first")
     places = steps.stored(members.join(held.select("vertex", "doc_id", "text_id", "start", "end"), "vertex"),
@@ -245,7 +248,7 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     linked = steps.stored(equal.join(groups, "vertex").select("hash_a", "hash_b", "component"), "linked-paragraphs")
     blocks = steps.stored(_judged(held.where("lines > 1"), linked), "repeated-blocks")
     gone = blocks.where("removed").select("doc_id", "text_id", F.col("paragraph").alias("block"))
-    lines = held.where("lines = 1").join(gone, ["doc_id", "text_id", "block"], "left_anti")
+    lines = without_matches(held.where("lines = 1"), gone, ["doc_id", "text_id", "block"])
     found = stored(blocks.union(_judged(lines, linked)), "repeated-paragraphs")
     return found.union(_repeated_passages(docs, lines, found, steps)).drop("text_id")
 

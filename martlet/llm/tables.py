@@ -123,15 +123,34 @@ def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
-def likely_repeated(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df`` whose 64-bit hash ``name`` occurs twice or more, and few others, without shuffling whole rows."""
-    held = df.sparkSession.sparkContext.broadcast(repeated_keys(df.select(F.col(name).alias("key"))))
+def _may_hold(spark: SparkSession, table: np.ndarray, hashes: Column) -> Column:
+    """Whether a table of bits may hold a 64-bit hash."""
+    held = spark.sparkContext.broadcast(table)
 
     @F.arrow_udf("boolean")
-    def repeated(hashes: pa.Array) -> pa.Array:
+    def among(hashes: pa.Array) -> pa.Array:
         return pa.array(may_hold(held.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
 
-    return df.where(repeated(name))
+    return among(hashes)
+
+
+def likely_repeated(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` whose 64-bit hash ``name`` occurs twice or more, and few others, without shuffling whole rows."""
+    return df.where(_may_hold(df.sparkSession, repeated_keys(df.select(F.col(name).alias("key"))), F.col(name)))
+
+
+def likely_matching(df: DataFrame, others: DataFrame, on: list[str]) -> Column:
+    """Whether a row of ``df`` may have a match in ``others``: true for all that have one, and for few others.
+
+    Joins with few of the rows then shuffle only those.  The columns ``on`` must have the same types in both."""
+    key = F.xxhash64(*on)
+    return _may_hold(df.sparkSession, key_table(others.select(key.alias("key"))), key)
+
+
+def without_matches(df: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+    """The rows of ``df`` that have no match in ``others``; most of them aren't shuffled."""
+    likely = likely_matching(df, others, on)
+    return df.where(~likely).unionByName(df.where(likely).join(others, on, "left_anti").select(df.columns))
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

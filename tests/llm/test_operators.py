@@ -14,7 +14,7 @@ import pytest
 
 from martlet.llm import (decontamination, packing, paragraphs, private_data, quality, sharding, similarity,
                          simple8b, token_files, top_scores)
-from martlet.llm.tables import connected_components
+from martlet.llm.tables import connected_components, likely_matching, without_matches
 from martlet.llm.tokens import BYTE_VOCABULARY, WORD_VOCABULARY, WordEncoder, default_tokenizer, read_definition
 from martlet.llm.words import runs_of_texts
 
@@ -265,3 +265,13 @@ def test_freed_memory_is_returned_after_a_batch():
     before = resident()
     assert len(list(runs_of_texts(pa.array(["a"])))) == 1
     assert resident() < before - 100 and len(kept) == 20
+
+
+def test_rows_without_matches_mostly_skip_the_join(spark):
+    rows = spark.range(20_000).selectExpr("id % 5000 as a", "if(id % 7 = 0, null, cast(id % 3 as int)) as b", "id")
+    others = spark.range(0, 5_000, 50).selectExpr("id as a", "if(id % 100 = 0, null, 1) as b")
+    left = without_matches(rows, others, ["a", "b"])
+    expected = rows.join(others, ["a", "b"], "left_anti").select("a", "b", "id")
+    assert left.exceptAll(expected).count() == expected.exceptAll(left).count() == 0
+    assert 0 < left.count() < 20_000
+    assert rows.where(likely_matching(rows, others, ["a", "b"])).count() < 1_000
