@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from martlet.operators.marts import fact_orders_from_parts
 from martlet.plans import reports
 from martlet.schemas import RAW_SCHEMAS
 from martlet.streaming.incremental import OrderFactMaintainer, maintain_payment_totals
@@ -147,3 +148,18 @@ def test_a_refresh_writes_touched_parts_only(spark, scratch):
     assert [os.path.basename(p) for p in m.unused_folders()] == [f"part={p}" for p in changed if p in before]
     with pytest.raises(ValueError, match="parts"):
         OrderFactMaintainer(spark, sources, state, parts=9).run()
+
+
+def test_first_purchases_do_not_join_the_totals_again(spark):
+    orders = spark.range(9).selectExpr(
+        "string(id) as order_id", "string(id % 4) as customer_id", "'delivered' as order_status",
+        "timestamp_seconds(id) as order_purchase_timestamp", "timestamp_seconds(id) as order_delivered_customer_date",
+        "timestamp_seconds(id) as order_estimated_delivery_date")
+    totals = spark.range(7).selectExpr("string(id) as order_id", "cast(id as decimal(12,2)) as payment_value_total",
+                                       "int(id) as items_cnt")
+    customers = spark.range(4).selectExpr(
+        "string(id) as customer_id", "string(id % 2) as customer_unique_id", "'1' as customer_zip_code_prefix",
+        "'a' as customer_city", "'SP' as customer_state")
+    fact = fact_orders_from_parts(orders, totals, customers)
+    assert fact._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 7,") == 1
+    assert {r["order_id"] for r in fact.where("is_new_customer = 1").collect()} == {"0", "1"}
